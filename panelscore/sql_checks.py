@@ -1,0 +1,15 @@
+"""SQL statements of what some queries return, for checking them against DuckDB.
+
+Each statement reads the stored tables as views named after them and lives beside the library as
+``panelscore/sql/<query>.sql``.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "sql"
+
+
+def all_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
