@@ -417,3 +417,56 @@ def name_filled_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide alignment taking the name from any indicator that has the area-year."""
     current = current_observations(read_table(spark, tables_dir, "indicator_obs"))
     return align_panel(current, read_table(spark, tables_dir, "indicator_catalog"), fill_names=True)
+
+
+# ---- pipelines and exports -------------------------------------------------------------------
+
+
+def full_ingest_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole first run into a fresh star schema under the shared checkpoint folder."""
+    from panelscore.plans.pipelines import full_ingest_and_score as run
+    from panelscore.session import run_folder
+
+    return run(
+        spark,
+        read_table(spark, tables_dir, "series_pages"),
+        read_table(spark, tables_dir, "indicator_catalog"),
+        read_table(spark, tables_dir, "area_records"),
+        run_folder(spark, "warehouse"),
+    )
+
+
+def rescore_five_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-feature rescore of the stored wide facts, run twice to show the tables are replaced."""
+    from panelscore.plans.pipelines import rescore_five_features as run
+    from panelscore.session import run_folder
+
+    root = run_folder(spark, "warehouse")
+    facts = read_table(spark, tables_dir, "panel_facts")
+    areas = read_table(spark, tables_dir, "area_records")
+    run(spark, facts, areas, root)
+    return run(spark, facts, areas, root)
+
+
+def report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rescore into a fresh warehouse, then recompute every report dataset from its tables."""
+    from panelscore.plans.pipelines import refresh_reports
+    from panelscore.plans.warehouse import Warehouse
+    from panelscore.session import run_folder
+
+    root = run_folder(spark, "warehouse")
+    wh = Warehouse(spark, root)
+    sf = stored_score_fact(spark, tables_dir)
+    wh.replace("fact_scores", sf.fact)
+    wh.replace("most_improved", top_movers(wh.read("fact_scores"), 10, "improvement"))
+    return refresh_reports(spark, root, read_table(spark, tables_dir, "dashboard_selections"))
+
+
+def scores_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the score fact as CSV part files and return them read back."""
+    from panelscore.plans.warehouse import STAR_SCHEMA, read_csv, write_csv
+    from panelscore.session import run_folder
+
+    path = run_folder(spark, "exports") + "/scores"
+    write_csv(stored_score_fact(spark, tables_dir).fact.select(*STAR_SCHEMA["fact_scores"].fieldNames()), path)
+    return read_csv(spark, path, STAR_SCHEMA["fact_scores"])
