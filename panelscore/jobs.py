@@ -470,3 +470,31 @@ def scores_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_folder(spark, "exports") + "/scores"
     write_csv(stored_score_fact(spark, tables_dir).fact.select(*STAR_SCHEMA["fact_scores"].fieldNames()), path)
     return read_csv(spark, path, STAR_SCHEMA["fact_scores"])
+
+
+# ---- streaming -------------------------------------------------------------------------------
+
+
+def streaming_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page ingest run as a stream over the landed pages, to completion, then read back."""
+    from panelscore.session import run_folder
+    from panelscore.streaming.pages import run_page_ingest
+
+    catalog = read_table(spark, tables_dir, "indicator_catalog")
+    return run_page_ingest(spark, tables_dir, catalog, run_folder(spark, "stream-pages"), "series_pages.parquet")
+
+
+def streaming_revision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current observations kept by a stream over the observation log."""
+    from panelscore.session import run_folder
+    from panelscore.streaming.revisions import run_revision_log
+
+    return run_revision_log(spark, tables_dir, run_folder(spark, "stream-revisions"), "indicator_obs.parquet")
+
+
+def streaming_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completeness report kept by a stream over the stored panel rows."""
+    from panelscore.session import run_folder
+    from panelscore.streaming.completeness import run_completeness
+
+    return run_completeness(spark, tables_dir, run_folder(spark, "stream-completeness"), "panel_facts.parquet")
