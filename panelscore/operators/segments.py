@@ -103,14 +103,17 @@ def kmeans_labels(
     if distinct_point_count(data, point_cols) < k:
         raise ValueError(f"K-Means with k={k} needs at least {k} distinct latest-year points")
 
-    def fit(s: int):
-        km = KMeans(k=k, seed=s, maxIter=max_iter, tol=1e-9, featuresCol="_features", predictionCol="_raw")
+    def fit(i: int):
+        # Alternate k-means|| and random seeding: different starts land in different optima.
+        init = "k-means||" if i % 2 == 0 else "random"
+        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, initMode=init, featuresCol="_features", predictionCol="_raw")
         model = km.fit(data)
         sizes = list(model.summary.clusterSizes)
-        return model.summary.trainingCost, s, model, sizes
+        return model.summary.trainingCost, i, model, sizes
 
-    with ThreadPoolExecutor(max_workers=min(starts, 4)) as pool:
-        fits = list(pool.map(fit, [seed + i for i in range(starts)]))
+    # The starts are independent Spark jobs; submitting them together keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=starts) as pool:
+        fits = list(pool.map(fit, range(starts)))
     full = [f for f in fits if len(f[3]) == k and min(f[3]) > 0]
     if not full:
         raise ValueError(f"no K-Means start produced {k} non-empty clusters")
