@@ -12,13 +12,16 @@ from panelscore.spec import DEFAULT_SPEC, PanelSpec
 def endpoint_changes(scored: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per area present in both the first and the last year (NULL names dropped).
 
-    The year bounds are uncorrelated scalar subqueries; the pairing is one aggregate per area,
-    which reuses the panel's partitioning by area.
+    The year bounds come from one small aggregate and return as literals (so year partitions
+    prune); the pairing is one aggregate per area, which reuses the panel's partitioning by area.
     """
     e, n, p = spec.entity, spec.name, spec.period
     named = scored.where(F.col(n).isNotNull())
-    first = named.select(F.min(p)).scalar()
-    last = named.select(F.max(p)).scalar()
+    bounds = named.agg(F.min(p).alias("first"), F.max(p).alias("last")).first()
+    if bounds["first"] is None:
+        empty = named.where(F.lit(False))
+        return empty.select(e, n, *[F.col("score").alias(c) for c in ("score_start", "score_end", "improvement")])
+    first, last = F.lit(bounds["first"]), F.lit(bounds["last"])
     ends = named.where((F.col(p) == first) | (F.col(p) == last))
     pairs = ends.groupBy(e).agg(
         F.max(F.when(F.col(p) == first, F.col("score"))).alias("score_start"),
