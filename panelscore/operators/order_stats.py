@@ -98,12 +98,18 @@ def exact_medians(
             else:
                 b.frozen = True
     result: dict[str, float | None] = {k: None for k in counts}
-    pending = {}
+    whole, pending = [], {}
     for k, b in brackets.items():
         if b.lo is not None and b.lo == b.hi:
             result[k] = b.lo
+        elif b.lo is None and b.hi is None:
+            whole.append(k)
         else:
             pending[k] = b
+    if whole:
+        # At most direct_limit values per key: Spark's exact median buffers them per key.
+        for r in vals.where(F.col(key).isin(whole)).groupBy(key).agg(F.median(value)).collect():
+            result[r[0]] = float(r[1])
     if pending:
         cond = None
         rank_offset = F.lit(0).cast("long")

@@ -8,6 +8,7 @@ replaces random seeding with rows at fixed sort positions, so its result is repr
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 
@@ -81,8 +82,21 @@ def _refine_to_fixed_point(points: DataFrame, point_cols: list[str], centers: li
     return current, _cluster_means(points, point_cols, current)[1]
 
 
-def distinct_point_count(points: DataFrame, point_cols: list[str]) -> int:
-    return points.select(*point_cols).distinct().count()
+# Clustering points per partition: a partition of 500k points of a few doubles is tens of MB.
+POINTS_PER_PARTITION = 500_000
+
+
+def prepare_points(points: DataFrame, point_cols: list[str], k: int) -> tuple[DataFrame, int]:
+    """Check there are at least k distinct points and lay them out for iterative fitting.
+
+    Iterative fits run one job per step over the points, so partitions are sized to the point
+    count (a small shuffle of the latest-year rows only) and the result is persisted.
+    """
+    row = points.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(*point_cols).alias("d")).first()
+    if row["d"] < k:
+        raise ValueError(f"K-Means with k={k} needs at least {k} distinct latest-year points, got {row['d']}")
+    parts = max(1, math.ceil(row["n"] / POINTS_PER_PARTITION))
+    return points.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK), int(row["n"])
 
 
 def kmeans_labels(
@@ -98,30 +112,35 @@ def kmeans_labels(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    data = VectorAssembler(inputCols=point_cols, outputCol="_features").transform(points)
+    laid_out, _ = prepare_points(points.select(spec.entity, *point_cols), point_cols, k)
+    data = VectorAssembler(inputCols=point_cols, outputCol="_features").transform(laid_out)
     data = data.select(spec.entity, *point_cols, "_features").persist(StorageLevel.MEMORY_AND_DISK)
-    if distinct_point_count(data, point_cols) < k:
-        raise ValueError(f"K-Means with k={k} needs at least {k} distinct latest-year points")
 
     def fit(i: int):
         # Alternate k-means|| and random seeding: different starts land in different optima.
         init = "k-means||" if i % 2 == 0 else "random"
         km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, initMode=init, featuresCol="_features", predictionCol="_raw")
-        model = km.fit(data)
+        try:
+            model = km.fit(data)
+        except Exception:
+            # Seeding can find fewer than k distinct centres on small point sets; skip the start.
+            return None
         sizes = list(model.summary.clusterSizes)
-        return model.summary.trainingCost, i, model, sizes
+        return model.summary.trainingCost, i, model, sizes, model.summary.numIter
 
     # The starts are independent Spark jobs; submitting them together keeps the cluster busy.
     with ThreadPoolExecutor(max_workers=starts) as pool:
         fits = list(pool.map(fit, range(starts)))
-    full = [f for f in fits if len(f[3]) == k and min(f[3]) > 0]
+    full = [f for f in fits if f is not None and len(f[3]) == k and min(f[3]) > 0]
     if not full:
         raise ValueError(f"no K-Means start produced {k} non-empty clusters")
-    _, _, model, _ = min(full, key=lambda f: (f[0], f[1]))
+    _, _, model, _, iterations = min(full, key=lambda f: (f[0], f[1]))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    centers, sizes = _refine_to_fixed_point(data, point_cols, centers)
-    if min(sizes) == 0:
-        raise ValueError(f"K-Means left an empty cluster among {k}")
+    if iterations >= max_iter:
+        # Stopped by the iteration cap rather than converged: finish the Lloyd steps here.
+        centers, sizes = _refine_to_fixed_point(data, point_cols, centers)
+        if min(sizes) == 0:
+            raise ValueError(f"K-Means left an empty cluster among {k}")
     return data.select(spec.entity, nearest_center(point_cols, centers).alias("cluster"))
 
 
@@ -139,10 +158,7 @@ def quantile_kmeans_labels(
     floor(q_i * (n - 1)) for q = 0.1, 0.3, ..., 0.9 (k = 5). Then ``steps`` Lloyd steps with ties
     to the lower id, an empty cluster keeping its centre.
     """
-    data = points.persist(StorageLevel.MEMORY_AND_DISK)
-    if distinct_point_count(data, point_cols) < k:
-        raise ValueError(f"K-Means with k={k} needs at least {k} distinct latest-year points")
-    n = data.count()
+    data, n = prepare_points(points, point_cols, k)
     qs = [(2 * i + 1) / (2 * k) for i in range(k)]
     positions = [int(q * (n - 1)) for q in qs]
     numbered = dense_ids(data, order_cols, id_col="_pos", start=0)
