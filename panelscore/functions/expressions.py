@@ -44,3 +44,12 @@ def label_lookup(col: Column | str, labels: Sequence[str]) -> Column:
     for i, label in enumerate(labels):
         pairs += [F.lit(i), F.lit(label)]
     return F.try_element_at(F.create_map(*pairs), c)
+
+
+def sort_bounded(df, *cols):
+    """Sort a result whose row count is bounded by construction (years, segments, bins, pairs).
+
+    One partition holds it, so the sort needs no range-partitioning pass over the data; the
+    aggregation feeding it has already reduced the rows to the bounded groups.
+    """
+    return df.coalesce(1).orderBy(*cols)

@@ -312,16 +312,21 @@ def _selections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "dashboard_selections")
 
 
+def _year_range(scored) -> list[int]:
+    """Every year from the panel's first to its latest; years without rows match nothing."""
+    return list(range(scored.first_year, scored.latest_year + 1))
+
+
 def _scored_selection(spark: SparkSession, tables_dir: str):
-    scored = stored_scored_panel(spark, tables_dir).df
+    scored = stored_scored_panel(spark, tables_dir)
     sel = _selections(spark, tables_dir)
-    return scored, sel, selected_rows(scored, sel)
+    return scored.df, sel, selected_rows(scored.df, sel, _year_range(scored))
 
 
 def _fact_selection(spark: SparkSession, tables_dir: str):
-    fact = stored_score_fact(spark, tables_dir).fact
+    sf = stored_score_fact(spark, tables_dir)
     sel = _selections(spark, tables_dir)
-    return fact, sel, selected_rows(fact, sel)
+    return sf.fact, sel, selected_rows(sf.fact, sel, _year_range(sf.scored))
 
 
 def selection_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

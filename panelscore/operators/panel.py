@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.functions import nan_to_null
+from panelscore.functions.expressions import sort_bounded
 from panelscore.spec import DEFAULT_SPEC, MISSING_COLUMNS, PanelSpec
 
 
@@ -54,7 +55,7 @@ def completeness(panel_facts: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Data
 def completeness_of(current: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("total_rows")]
     aggs += [F.count_if(F.col(f).isNull()).alias(MISSING_COLUMNS.get(f, f"missing_{f}")) for f in spec.features]
-    return current.groupBy(spec.period).agg(*aggs).orderBy(spec.period)
+    return sort_bounded(current.groupBy(spec.period).agg(*aggs), spec.period)
 
 
 def key_violations(

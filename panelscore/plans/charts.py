@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelscore.functions import cents
+from panelscore.functions.expressions import sort_bounded
 from panelscore.functions.means import mean_score
 from panelscore.operators.order_stats import score_cents_histogram, score_percentiles
 from panelscore.plans.reports import latest_rows
@@ -45,7 +45,7 @@ def score_distribution(
         bin_of = F.lit(bins // 2)
     counts = hist.groupBy(bin_of.cast("int").alias("bin")).agg(F.sum("_cnt").alias("n"))
     edges = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    return (
+    table = (
         edges.join(counts, "bin", "left")
         .select(
             "bin",
@@ -54,18 +54,14 @@ def score_distribution(
             F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
             F.lit(median).alias("median"),
         )
-        .orderBy("bin")
     )
+    return sort_bounded(table, "bin")
 
 
 def segment_means(fact: DataFrame, latest_year: int, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Unrounded latest-year mean score per segment, best first."""
-    return (
-        latest_rows(fact, latest_year, spec)
-        .groupBy("cluster_name")
-        .agg(mean_score().alias("avg_score"))
-        .orderBy(F.col("avg_score").desc(), F.col("cluster_name").asc_nulls_last())
-    )
+    means = latest_rows(fact, latest_year, spec).groupBy("cluster_name").agg(mean_score().alias("avg_score"))
+    return sort_bounded(means, F.col("avg_score").desc(), F.col("cluster_name").asc_nulls_last())
 
 
 def improver_bars(movers: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -109,7 +105,7 @@ def feature_correlation(scored: DataFrame, variables: list[str]) -> DataFrame:
             F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.col("cxy"), F.sqrt(F.col("vx") * F.col("vy")))))
         ),
     )
-    return agg.orderBy("pos").select("feature_a", "feature_b", r.alias("r"))
+    return sort_bounded(agg, "pos").select("feature_a", "feature_b", r.alias("r"))
 
 
 def segment_shares(fact: DataFrame, latest_year: int, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -118,6 +114,5 @@ def segment_shares(fact: DataFrame, latest_year: int, spec: PanelSpec = DEFAULT_
         F.count(F.lit(1)).alias("n")
     )
     total = counts.select(F.sum("n")).scalar()
-    return counts.select(
-        "cluster_name", "n", (F.rint(F.col("n") * F.lit(1000.0) / total) / F.lit(10.0)).alias("pct")
-    ).orderBy(F.col("n").desc(), F.col("cluster_name").asc())
+    shares = counts.select("cluster_name", "n", (F.rint(F.col("n") * F.lit(1000.0) / total) / F.lit(10.0)).alias("pct"))
+    return sort_bounded(shares, F.col("n").desc(), F.col("cluster_name").asc())

@@ -1,4 +1,10 @@
-"""League-table reports over the score fact: ranking, summaries, movers and thresholds."""
+"""League-table reports over the score fact: ranking, summaries, movers and thresholds.
+
+The scored panel and the score fact hold exactly one row per (area, year) (the clean panel keeps
+one current version per key), so within one year, or within a group of one year's rows, the
+number of distinct areas is the number of rows; counts below rely on that instead of a
+distinct aggregate.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelscore.functions import cents, round_half_even
+from panelscore.functions.expressions import sort_bounded
 from panelscore.functions.means import mean_score, mean_score_half_even
 from panelscore.operators.order_stats import score_cents_histogram, score_percentiles
 from panelscore.operators.ranking import global_rank
@@ -29,41 +36,40 @@ def latest_ranking(fact: DataFrame, latest_year: int, spec: PanelSpec = DEFAULT_
 
 def region_summary(scored: DataFrame, latest_year: int, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Latest-year score statistics per region (NULL region its own group), best first."""
-    return (
+    summary = (
         latest_rows(scored, latest_year, spec)
         .groupBy("region")
         .agg(
             mean_score_half_even().alias("avg_score"),
             F.min("score").alias("min_score"),
             F.max("score").alias("max_score"),
-            F.count_distinct(spec.entity).alias("num_countries"),
+            F.count(spec.entity).alias("num_countries"),
         )
-        .orderBy(F.col("avg_score").desc(), F.col("region").asc_nulls_last())
     )
+    return sort_bounded(summary, F.col("avg_score").desc(), F.col("region").asc_nulls_last())
 
 
 def yearly_trend(scored: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Rounded mean score and distinct areas tracked per year."""
-    return (
-        scored.groupBy(spec.period)
-        .agg(mean_score_half_even().alias("global_avg_score"), F.count_distinct(spec.entity).alias("countries_tracked"))
-        .orderBy(spec.period)
+    trend = scored.groupBy(spec.period).agg(
+        mean_score_half_even().alias("global_avg_score"), F.count(spec.entity).alias("countries_tracked")
     )
+    return sort_bounded(trend, spec.period)
 
 
 def segment_summary(fact: DataFrame, latest_year: int, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Latest-year size and score statistics per segment, best segment first."""
-    return (
+    summary = (
         latest_rows(fact, latest_year, spec)
         .groupBy("cluster_name")
         .agg(
-            F.count_distinct(spec.entity).alias("num_countries"),
+            F.count(spec.entity).alias("num_countries"),
             mean_score_half_even().alias("avg_score"),
             F.min("score").alias("min_score"),
             F.max("score").alias("max_score"),
         )
-        .orderBy(F.col("avg_score").desc(), F.col("cluster_name").asc_nulls_last())
     )
+    return sort_bounded(summary, F.col("avg_score").desc(), F.col("cluster_name").asc_nulls_last())
 
 
 def top_improvers(movers: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -103,4 +109,4 @@ def top_by_gdp(fact: DataFrame, latest_year: int, n: int = 30, spec: PanelSpec =
 
 def trend_line(scored: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Unrounded mean score per year."""
-    return scored.groupBy(spec.period).agg(mean_score().alias("avg_score")).orderBy(spec.period)
+    return sort_bounded(scored.groupBy(spec.period).agg(mean_score().alias("avg_score")), spec.period)

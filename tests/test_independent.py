@@ -195,3 +195,17 @@ def test_approx_within_tolerance(spark, tables_dir, scored_pd):
     approx = {r.selection_id: r.value for r in jobs.approx_countries_tracked(spark, tables_dir).collect()}
     for sid, v in exact.items():
         assert abs(approx[sid] - v) <= math.ceil(0.05 * v)
+
+
+def test_observed_values_survive_imputation(spark, tables_dir, scored_pd):
+    clean = jobs.clean_panel(spark, tables_dir).toPandas()
+    merged = clean.merge(scored_pd, on=["country_code", "year"], suffixes=("_raw", ""))
+    assert len(merged) == len(clean) == len(scored_pd)
+    for f in FEATURES:
+        seen = merged[f + "_raw"].notna()
+        assert (merged.loc[seen, f + "_raw"] == merged.loc[seen, f]).all()
+        assert merged[f].notna().all()
+
+
+def test_one_row_per_area_year(scored_pd):
+    assert not scored_pd.duplicated(["country_code", "year"]).any()
