@@ -28,16 +28,16 @@ def current_versions(
     """One row per (entity, period): its row with the greatest load time, NaN read as NULL.
 
     Rows tied on the load time are copies, so the maximum of a struct led by the load time picks
-    the current version. The rows are first spread by entity only: the per-key reduction, and the
-    per-entity medians that follow in scoring, then run without another shuffle. An entity holds at
-    most one row per period and version, so no partition grows with a hot key.
+    the current version. The maximum is combined map-side before the shuffle, so exact copies or
+    restatements of one hot key collapse where they are read instead of piling into one task;
+    afterwards an entity holds at most one row per period.
     """
     e, n, p = spec.entity, spec.name, spec.period
     feats = list(spec.features)
     rows = panel_facts.select(
         e, p, F.struct(F.col(version_col), F.col(n), *[nan_to_null(f).alias(f) for f in feats]).alias("_v")
     )
-    latest = rows.repartition(e).groupBy(e, p).agg(F.max("_v").alias("_v"))
+    latest = rows.groupBy(e, p).agg(F.max("_v").alias("_v"))
     return latest.select(e, F.col(f"_v.{n}").alias(n), p, *[F.col(f"_v.{f}").alias(f) for f in feats])
 
 

@@ -78,13 +78,15 @@ def usable_copies(pages: DataFrame) -> DataFrame:
 def counting_copies(pages: DataFrame) -> DataFrame:
     """The newest usable copy of each (request, page): latest landing, then largest page id.
 
-    Only page metadata is reduced (map-side first), then bodies are matched by page id.
+    Only page metadata is reduced to pick the winners (map-side first). Bodies are de-duplicated
+    by page id before they are matched to the winners, so repeated landings of one page collapse
+    where they are read rather than meeting in one task.
     """
     usable = usable_copies(pages)
     winners = usable.groupBy("request_id", "page").agg(
         F.max(F.struct("fetched_at", "page_id")).getField("page_id").alias("page_id")
     )
-    return usable.join(winners, "page_id", "left_semi")
+    return usable.dropDuplicates(["page_id"]).join(winners.select("page_id"), "page_id", "left_semi")
 
 
 def page_records(pages: DataFrame, catalog: DataFrame) -> DataFrame:
