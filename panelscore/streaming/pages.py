@@ -1,10 +1,11 @@
 """Indicator page ingest run continuously over pages as they land.
 
-State lives in two Parquet tables partitioned by request: ``copies`` (the counting copy of each
-request page) and ``records`` (the valid records of those copies). Each micro-batch finds the
-pages for which it brings a newer usable copy than the stored one, and rewrites only the
-partitions of the requests it touches (dynamic partition overwrite): records of a replaced copy
-leave with it, so a newer copy retracts keys the older one had. A copy arriving after a newer one
+State lives in two Parquet tables partitioned by request and block of 64 pages: ``copies`` (the
+counting copy of each request page) and ``records`` (the valid records of those copies). Each
+micro-batch finds the pages for which it brings a newer usable copy than the stored one, and
+rewrites only the partitions it touches (dynamic partition overwrite), so even a request with a
+very large share of all pages is rewritten one block at a time. Records of a replaced copy leave
+with it, so a newer copy retracts keys the older one had. A copy arriving after a newer one
 changes nothing, and a replayed batch finds nothing newer, so reruns never double count. The
 output is the per-key winner over the stored records.
 """
@@ -19,6 +20,8 @@ from panelscore.sources.tables import TABLE_SCHEMAS
 from panelscore.streaming.common import landed_files, run_to_end, write_batch
 
 COPY_COLS = ["request_id", "page", "page_id", "fetched_at"]
+PAGES_PER_BLOCK = 64
+PARTS = ["request_id", "page_block"]
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -30,8 +33,19 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _overwrite_requests(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("request_id").parquet(path)
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this batch created (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def _block(df: DataFrame) -> DataFrame:
+    return df.withColumn("page_block", F.floor(F.col("page") / F.lit(PAGES_PER_BLOCK)).cast("int"))
+
+
+def _overwrite_blocks(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTS).parquet(path)
 
 
 def apply_page_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame, out_root: str, batch_id: int) -> None:
@@ -40,7 +54,7 @@ def apply_page_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame,
     quarantined = page_ops.page_quarantine(batch).withColumn("batch_id", F.lit(batch_id))
     write_batch(quarantined, f"{out_root}/quarantine")
 
-    counting = page_ops.counting_copies(batch).select(*COPY_COLS)
+    counting = _block(page_ops.counting_copies(batch).select(*COPY_COLS))
     stored = _read_or_none(spark, f"{out_root}/copies")
     if stored is not None:
         prior = stored.select("request_id", "page", F.struct("fetched_at", "page_id").alias("_old"))
@@ -48,30 +62,31 @@ def apply_page_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame,
             F.col("_old").isNull() | (F.struct("fetched_at", "page_id") > F.col("_old"))
         ).drop("_old")
     newer = counting.persist()
-    touched = newer.select("request_id").distinct().persist()
+    touched = newer.select(*PARTS).distinct().persist()
     if touched.isEmpty():
         batch.unpersist()
         return
 
     new_records = page_ops.page_records(batch.join(newer.select("page_id"), "page_id", "left_semi"), catalog).join(
-        newer.select("page_id", "request_id", "page"), "page_id"
+        newer.select("page_id", "request_id", "page", "page_block"), "page_id"
     )
     copies = newer
     records = new_records
     if stored is not None:
         replaced = newer.select("request_id", "page")
-        kept_copies = stored.join(touched, "request_id", "left_semi").join(replaced, ["request_id", "page"], "left_anti")
-        copies = kept_copies.select(*COPY_COLS).unionByName(newer.select(*COPY_COLS))
+        kept_copies = stored.join(touched, PARTS, "left_semi").join(replaced, ["request_id", "page"], "left_anti")
+        copies = kept_copies.select(*COPY_COLS, "page_block").unionByName(newer.select(*COPY_COLS, "page_block"))
         old_records = _read_or_none(spark, f"{out_root}/records")
         if old_records is not None:
-            kept = old_records.join(touched, "request_id", "left_semi").join(replaced, ["request_id", "page"], "left_anti")
+            kept = old_records.join(touched, PARTS, "left_semi").join(replaced, ["request_id", "page"], "left_anti")
             records = kept.unionByName(new_records.select(*kept.columns))
     # Stage the merged partitions first: the state is read while it is rewritten.
     stage = f"{out_root}/staging/batch_id={batch_id}"
     copies.write.mode("overwrite").parquet(f"{stage}/copies")
     records.write.mode("overwrite").parquet(f"{stage}/records")
-    _overwrite_requests(spark.read.parquet(f"{stage}/copies"), f"{out_root}/copies")
-    _overwrite_requests(spark.read.parquet(f"{stage}/records"), f"{out_root}/records")
+    _overwrite_blocks(spark.read.parquet(f"{stage}/copies"), f"{out_root}/copies")
+    _overwrite_blocks(spark.read.parquet(f"{stage}/records"), f"{out_root}/records")
+    _remove_own_folder(spark, stage)
     touched.unpersist()
     newer.unpersist()
     batch.unpersist()
