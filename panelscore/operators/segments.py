@@ -26,32 +26,41 @@ def latest_points(scored: DataFrame, point_cols: list[str], latest_year: int, sp
     return scored.where(F.col(spec.period) == F.lit(latest_year)).select(spec.entity, *point_cols)
 
 
-def _sq_distance(point_cols: list[str], center: list[float]) -> Column:
-    total = None
-    for c, v in zip(point_cols, center):
-        term = (F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v)))
-        total = term if total is None else total + term
-    return total
-
-
 def nearest_center(point_cols: list[str], centers: list[list[float]]) -> Column:
-    """Index of the nearest centre by Euclidean distance, ties to the lower index."""
-    dists = [_sq_distance(point_cols, c) for c in centers]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    expr = None
-    for i in range(len(dists) - 1, -1, -1):
-        expr = F.when(dists[i] == best, F.lit(i)) if expr is None else F.when(dists[i] == best, F.lit(i)).otherwise(expr)
-    return expr
+    """Index of the nearest centre by Euclidean distance, ties to the lower index.
+
+    The centres travel as one array value and the squared distances are summed dimension by
+    dimension with higher-order functions, so successive Lloyd steps reuse the same generated
+    code instead of compiling new code for every set of centres.
+    """
+    point = F.array(*[F.col(c).cast("double") for c in point_cols])
+    centres = F.lit([[float(v) for v in c] for c in centers])
+    dists = F.transform(
+        centres,
+        lambda c: F.aggregate(F.zip_with(point, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v),
+    )
+    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
 def _cluster_means(points: DataFrame, point_cols: list[str], centers: list[list[float]]):
-    assigned = points.withColumn("_cl", nearest_center(point_cols, centers))
-    rows = assigned.groupBy("_cl").agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in point_cols]).collect()
+    """Assign points to their nearest centre and return each cluster's mean and size.
+
+    One global aggregate of per-cluster conditional sums: a single pass and a k x d result,
+    with no shuffle by cluster; an empty cluster keeps its centre.
+    """
+    k = len(centers)
+    assigned = points.select(*point_cols, nearest_center(point_cols, centers).alias("_cl"))
+    aggs = []
+    for i in range(k):
+        member = F.col("_cl") == F.lit(i)
+        aggs.append(F.count_if(member).alias(f"_n{i}"))
+        aggs += [F.sum(F.when(member, F.col(c))).alias(f"_s{i}_{j}") for j, c in enumerate(point_cols)]
+    row = assigned.agg(*aggs).first()
     means = [list(c) for c in centers]
-    sizes = [0] * len(centers)
-    for r in rows:
-        means[r["_cl"]] = [float(r[c]) for c in point_cols]
-        sizes[r["_cl"]] = int(r["_n"])
+    sizes = [int(row[f"_n{i}"]) for i in range(k)]
+    for i in range(k):
+        if sizes[i]:
+            means[i] = [float(row[f"_s{i}_{j}"]) / sizes[i] for j in range(len(point_cols))]
     return means, sizes
 
 
@@ -96,7 +105,11 @@ def prepare_points(points: DataFrame, point_cols: list[str], k: int) -> tuple[Da
     if row["d"] < k:
         raise ValueError(f"K-Means with k={k} needs at least {k} distinct latest-year points, got {row['d']}")
     parts = max(1, math.ceil(row["n"] / POINTS_PER_PARTITION))
-    return points.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK), int(row["n"])
+    laid_out = points.repartition(parts)
+    if parts == 1:
+        # Marks the layout as a single partition, so per-step aggregates need no exchange.
+        laid_out = laid_out.coalesce(1)
+    return laid_out.persist(StorageLevel.MEMORY_AND_DISK), int(row["n"])
 
 
 def kmeans_labels(
