@@ -130,9 +130,9 @@ def kmeans_labels(
     data = data.select(spec.entity, *point_cols, "_features").persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(i: int):
-        # Alternate k-means|| and random seeding: different starts land in different optima.
-        init = "k-means||" if i % 2 == 0 else "random"
-        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, initMode=init, featuresCol="_features", predictionCol="_raw")
+        # k-means|| seeding (the scalable form of k-means++) needs far fewer Lloyd iterations
+        # than random seeding; each start differs only by its seed.
+        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, initMode="k-means||", featuresCol="_features", predictionCol="_raw")
         try:
             model = km.fit(data)
         except Exception:
