@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelscore.session import checkpoint_root
+
 _ROW_BITS = 33
 
 
@@ -15,6 +17,7 @@ def dense_ids(df: DataFrame, order_cols: list[str], id_col: str = "id", start: i
     are checkpointed to the shared checkpoint folder so that a recomputed partition can never
     renumber. Per-partition row counts (one row per partition) give each partition's offset.
     """
+    checkpoint_root(df.sparkSession)
     tagged = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_cnt"))
