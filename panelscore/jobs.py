@@ -193,6 +193,18 @@ def top_by_gdp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_by_gdp(sf.fact, sf.scored.latest_year)
 
 
+def income_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-year score statistics per income group, best group first."""
+    scored = stored_scored_panel(spark, tables_dir)
+    return reports.income_summary(scored.df, scored.latest_year)
+
+
+def segment_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-year mean indicator values and score per segment."""
+    sf = stored_score_fact(spark, tables_dir)
+    return reports.segment_feature_profile(sf.fact, sf.scored.latest_year, list(FEATURES))
+
+
 # ---- chart datasets --------------------------------------------------------------------------
 
 

@@ -110,3 +110,32 @@ def top_by_gdp(fact: DataFrame, latest_year: int, n: int = 30, spec: PanelSpec =
 def trend_line(scored: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Unrounded mean score per year."""
     return sort_bounded(scored.groupBy(spec.period).agg(mean_score().alias("avg_score")), spec.period)
+
+
+def income_summary(scored: DataFrame, latest_year: int, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Latest-year score statistics per income group (NULL group kept), best group first."""
+    summary = (
+        latest_rows(scored, latest_year, spec)
+        .groupBy("income_level")
+        .agg(
+            mean_score_half_even().alias("avg_score"),
+            F.min("score").alias("min_score"),
+            F.max("score").alias("max_score"),
+            F.count(spec.entity).alias("num_countries"),
+        )
+    )
+    return sort_bounded(summary, F.col("avg_score").desc(), F.col("income_level").asc_nulls_last())
+
+
+def segment_feature_profile(fact: DataFrame, latest_year: int, features: list[str], spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Latest-year mean of each imputed indicator and of the score per segment, in segment order.
+
+    Describes what each segment stands for: the typical output per head, growth, life span and
+    so on of its members.
+    """
+    profile = (
+        latest_rows(fact, latest_year, spec)
+        .groupBy("cluster_id", "cluster_name")
+        .agg(F.count(spec.entity).alias("num_countries"), *[F.avg(f).alias(f) for f in features], mean_score().alias("avg_score"))
+    )
+    return sort_bounded(profile, F.col("cluster_id").asc_nulls_last())
