@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from panelscore.operators import panel as panel_ops
 from panelscore.operators.impute import impute_entity_median
 from panelscore.operators.movers import top_movers
-from panelscore.operators.order_stats import score_cents_histogram
 from panelscore.operators.revisions import align_panel, current_observations, merge_observations
 from panelscore.operators.scoring import impute_panel, scaled_column
 from panelscore.operators.ids import dense_ids
@@ -30,7 +29,7 @@ from panelscore.plans.flows import (
 )
 from panelscore.sources import pages as page_ops
 from panelscore.sources import read_table
-from panelscore.spec import DEFAULT_SPEC, FEATURES, FIVE_FEATURES, SEGMENT_NAMES
+from panelscore.spec import DEFAULT_SPEC, FEATURES, FIVE_FEATURES
 
 SPEC = DEFAULT_SPEC
 

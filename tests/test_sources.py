@@ -3,8 +3,6 @@
 import json
 import tempfile
 
-from pyspark.sql import functions as F
-
 from panelscore.plans.views import register_views
 from panelscore.plans.warehouse import read_csv, write_csv
 from panelscore.sources.fetch import fetch_pages
