@@ -63,3 +63,13 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     write_csv(df, path)
     back = read_csv(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_cluster_settings_scale_with_input():
+    from panelscore.session import cluster_settings
+
+    small = cluster_settings(10 * 2**30, executor_cores=4, executors=2)
+    big = cluster_settings(100 * 2**40, executor_cores=8, executors=1000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 40
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
