@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +91,11 @@ def rescore_five_features(
 
 
 def refresh_reports(
-    spark: SparkSession, warehouse_root: str, selections: DataFrame, spec: PanelSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    warehouse_root: str,
+    selections: DataFrame,
+    spec: PanelSpec = DEFAULT_SPEC,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Recompute every report, chart dataset and dashboard measure from the stored tables.
 
@@ -132,9 +137,18 @@ def refresh_reports(
         "kpi_yoy_change": dashboard.kpi_yoy_change(rows, fact, selections, spec),
         "kpi_top_country": dashboard.kpi_top_country(rows, selections, spec),
     }
-    counts = []
-    for name, df in datasets.items():
+    def write(item):
+        name, df = item
         path = f"{wh.root}/reports/{name}"
         df.write.mode("overwrite").parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
+        return name, path
+
+    # The datasets are independent jobs over the same persisted tables; submitting several at
+    # once keeps the cluster busy while each one's small final stages run.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        written = list(pool.map(write, datasets.items()))
+    counts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+        for name, path in written
+    ]
     return reduce(DataFrame.unionByName, counts)
