@@ -208,3 +208,27 @@ def test_observed_values_survive_imputation(spark, tables_dir, scored_pd):
 
 def test_one_row_per_area_year(scored_pd):
     assert not scored_pd.duplicated(["country_code", "year"]).any()
+
+
+def test_quantile_kmeans_matches_numpy(scored, scored_pd):
+    from panelscore.plans.flows import segment_labels
+
+    latest = scored_pd[scored_pd["year"] == scored.latest_year]
+    cols = list(scored.features) + ["score"]
+    ordered = latest.sort_values(["gdp_per_capita_usd", "country_code"], kind="mergesort").reset_index(drop=True)
+    X = ordered[cols].to_numpy(dtype=float)
+    n = len(X)
+    centres = np.array([X[int(q * (n - 1))] for q in (0.1, 0.3, 0.5, 0.7, 0.9)])
+    for _ in range(20):
+        d = ((X[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        labels = d.argmin(axis=1)
+        moved = centres.copy()
+        for c in range(5):
+            if (labels == c).any():
+                moved[c] = X[labels == c].mean(axis=0)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    expected = dict(zip(ordered["country_code"], labels))
+    got = {r.country_code: r.cluster for r in segment_labels(scored, "quantile").collect()}
+    assert got == expected
