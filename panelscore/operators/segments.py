@@ -146,7 +146,12 @@ def kmeans_labels(
         fits = list(pool.map(fit, range(starts)))
     full = [f for f in fits if f is not None and len(f[3]) == k and min(f[3]) > 0]
     if not full:
-        raise ValueError(f"no K-Means start produced {k} non-empty clusters")
+        # Every random start collapsed (few distinct points): start from fixed quantile rows.
+        centers = _quantile_centres(data.select(spec.entity, *point_cols), point_cols, [point_cols[0], spec.entity], k)
+        centers, sizes = _refine_to_fixed_point(data, point_cols, centers, max_steps=max_iter)
+        if min(sizes) == 0:
+            raise ValueError(f"no K-Means start produced {k} non-empty clusters")
+        return data.select(spec.entity, nearest_center(point_cols, centers).alias("cluster"))
     _, _, model, _, iterations = min(full, key=lambda f: (f[0], f[1]))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     if iterations >= max_iter:
@@ -157,6 +162,15 @@ def kmeans_labels(
     return data.select(spec.entity, nearest_center(point_cols, centers).alias("cluster"))
 
 
+def _quantile_centres(data: DataFrame, point_cols: list[str], order_cols: list[str], k: int, n: int | None = None):
+    """Points at 0-based positions floor(q * (n - 1)), q = 1/(2k), 3/(2k), ..., in sort order."""
+    n = data.count() if n is None else n
+    positions = [int((2 * i + 1) / (2 * k) * (n - 1)) for i in range(k)]
+    numbered = dense_ids(data, order_cols, id_col="_pos", start=0)
+    picked = {r["_pos"]: [float(r[c]) for c in point_cols] for r in numbered.where(F.col("_pos").isin(positions)).collect()}
+    return [picked[p] for p in positions]
+
+
 def quantile_kmeans_labels(
     points: DataFrame,
     point_cols: list[str],
@@ -172,11 +186,7 @@ def quantile_kmeans_labels(
     to the lower id, an empty cluster keeping its centre.
     """
     data, n = prepare_points(points, point_cols, k)
-    qs = [(2 * i + 1) / (2 * k) for i in range(k)]
-    positions = [int(q * (n - 1)) for q in qs]
-    numbered = dense_ids(data, order_cols, id_col="_pos", start=0)
-    picked = {r["_pos"]: [float(r[c]) for c in point_cols] for r in numbered.where(F.col("_pos").isin(positions)).collect()}
-    centers = [picked[p] for p in positions]
+    centers = _quantile_centres(data, point_cols, order_cols, k, n)
     final = lloyd(data, point_cols, centers, steps)
     return data.select(spec.entity, nearest_center(point_cols, final).alias("cluster"))
 

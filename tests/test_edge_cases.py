@@ -85,3 +85,23 @@ def test_too_few_distinct_points_is_an_error(spark):
     pts = spark.createDataFrame([(c, 1.0, 2.0) for c in "abcdef"] + [("g", 3.0, 4.0)], "country_code string, x double, y double")
     with pytest.raises(ValueError, match="distinct"):
         kmeans_labels(pts, ["x", "y"])
+
+
+def test_fallback_when_every_start_fails(spark, monkeypatch):
+    import numpy as np
+    from pyspark.ml.clustering import KMeans
+
+    def failing_fit(self, dataset, params=None):
+        raise RuntimeError("made-up failure of every start")
+
+    monkeypatch.setattr(KMeans, "fit", failing_fit)
+    rng = np.random.default_rng(4)
+    pts = [(f"p{i}", float(x), float(y)) for i, (x, y) in enumerate(rng.normal(0, 10, (60, 2)))]
+    df = spark.createDataFrame(pts, "country_code string, x double, y double")
+    labels = {r.country_code: r.cluster for r in kmeans_labels(df, ["x", "y"]).collect()}
+    assert sorted(set(labels.values())) == [0, 1, 2, 3, 4]
+    X = np.array([[x, y] for _, x, y in pts])
+    lab = np.array([labels[c] for c, _, _ in pts])
+    centres = np.array([X[lab == c].mean(axis=0) for c in range(5)])
+    d = ((X[:, None, :] - centres[None]) ** 2).sum(axis=2)
+    assert (d[np.arange(len(X)), lab] <= d.min(axis=1) * (1 + 1e-9) + 1e-9).all()
