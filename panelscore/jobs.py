@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelscore.operators import panel as panel_ops
 from panelscore.operators.impute import impute_entity_median
 from panelscore.operators.movers import top_movers
-from panelscore.operators.revisions import align_panel, current_observations, merge_observations
+from panelscore.operators.revisions import align_panel, current_observations
 from panelscore.operators.scoring import impute_panel, scaled_column
 from panelscore.operators.ids import dense_ids
 from panelscore.operators.selection import selected_rows
@@ -417,10 +417,20 @@ def latest_observation_revisions(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def observation_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored observation state merged with newly parsed pages, newest fetch winning."""
-    old = current_observations(read_table(spark, tables_dir, "indicator_obs"))
+    """Stored observation state merged with newly parsed pages, newest fetch winning.
+
+    The state starts from the observation log's current values, the merge is written back as the
+    stored table's next version, and the same merge is applied again to show that a rerun leaves
+    the table unchanged; the stored table is returned.
+    """
+    from panelscore.plans.observation_state import upsert_observations
+    from panelscore.session import run_folder
+
+    root = run_folder(spark, "observations")
+    initial = current_observations(read_table(spark, tables_dir, "indicator_obs"))
     new = page_ops.ingest_pages(read_table(spark, tables_dir, "series_pages"), read_table(spark, tables_dir, "indicator_catalog"))
-    return merge_observations(old, new)
+    upsert_observations(spark, root, new, initial)
+    return upsert_observations(spark, root, new)
 
 
 def wide_panel_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:

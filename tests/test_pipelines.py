@@ -78,3 +78,19 @@ def test_rescore_replaces_tables(spark, tables_dir):
     assert scored > 0 and raw_missing.count() > 0
     reports = {r.report: r.rows for r in refresh_reports(spark, root, read_table(spark, tables_dir, "dashboard_selections")).collect()}
     assert reports["segment_summary"] == 5 and reports["feature_correlation"] == 28
+
+
+def test_observation_upsert_writes_back_idempotently(spark, tables_dir):
+    from panelscore.operators.revisions import current_observations, merge_observations
+    from panelscore.plans.observation_state import latest_version, upsert_observations
+    from panelscore.sources.pages import ingest_pages
+
+    root = tempfile.mkdtemp(prefix="panelscore-obs-") + "/state"
+    initial = current_observations(read_table(spark, tables_dir, "indicator_obs"))
+    new = ingest_pages(read_table(spark, tables_dir, "series_pages"), read_table(spark, tables_dir, "indicator_catalog"))
+    once = upsert_observations(spark, root, new, initial)
+    twice = upsert_observations(spark, root, new)
+    assert latest_version(spark, root) == 2
+    expected = normalised_rows(spark_rows(merge_observations(initial, new)))
+    assert normalised_rows(spark_rows(once)) == expected
+    assert normalised_rows(spark_rows(twice)) == expected
