@@ -116,8 +116,18 @@ def known_area_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def area_dimension_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The area dimension: catalogue records flattened, aggregates dropped, first fetch wins."""
-    return stored_area_dimension(spark, tables_dir)
+    """The area dimension: catalogue records flattened, aggregates dropped, first fetch wins.
+
+    Loaded into a stored ``dim_country`` with insert-ignore (only codes it lacks are appended),
+    twice, to show that a rerun keeps existing rows; the stored table is returned.
+    """
+    from panelscore.plans.warehouse import Warehouse
+    from panelscore.session import run_folder
+
+    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    for _ in range(2):
+        wh.insert_ignore("dim_country", stored_area_dimension(spark, tables_dir), ["code"])
+    return wh.read("dim_country")
 
 
 def kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,8 +416,15 @@ def page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indicator_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated long observations parsed from every counting landed page."""
-    obs = page_ops.ingest_pages(read_table(spark, tables_dir, "series_pages"), read_table(spark, tables_dir, "indicator_catalog"))
+    """Validated long observations parsed from every counting landed page.
+
+    Unusable copies are written to a quarantine table (page id and reason) for refetching.
+    """
+    from panelscore.session import run_folder
+
+    pages = read_table(spark, tables_dir, "series_pages")
+    page_ops.page_quarantine(pages).write.mode("overwrite").parquet(run_folder(spark, "quarantine"))
+    obs = page_ops.ingest_pages(pages, read_table(spark, tables_dir, "indicator_catalog"))
     return obs.drop("fetched_at")
 
 
