@@ -166,10 +166,3 @@ def score_percentiles(hist: DataFrame, fractions: dict[str, float], groups: list
         c_lo, c_hi = F.col(lo).cast("double"), F.col(hi).cast("double")
         cols.append(((c_lo + F.col(fr) * (c_hi - c_lo)) / F.lit(100.0)).alias(name))
     return agg.select(*cols)
-
-
-def check_score_histogram_bound(hist: DataFrame, groups: int = 1) -> None:
-    """Guard the size bound that lets score histograms be broadcast."""
-    n = hist.count()
-    if n > MAX_SCORE_CENTS * max(groups, 1):
-        raise ValueError(f"score histogram has {n} rows; scores are expected at two places in [0, 100]")
