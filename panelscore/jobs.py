@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelscore.operators import panel as panel_ops
 from panelscore.operators.impute import impute_entity_median
 from panelscore.operators.movers import top_movers
-from panelscore.operators.revisions import align_panel, current_observations
+from panelscore.operators.revisions import align_latest, current_observations, valid_observations
 from panelscore.operators.scoring import impute_panel, scaled_column
 from panelscore.operators.ids import dense_ids
 from panelscore.operators.selection import selected_rows
@@ -451,15 +451,15 @@ def observation_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wide_panel_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current long observations pivoted to the wide area-by-year panel."""
-    current = current_observations(read_table(spark, tables_dir, "indicator_obs"))
-    return align_panel(current, read_table(spark, tables_dir, "indicator_catalog"))
+    """Current long observations pivoted to the wide area-by-year panel (one shuffle of the log)."""
+    valid = valid_observations(read_table(spark, tables_dir, "indicator_obs"))
+    return align_latest(valid, read_table(spark, tables_dir, "indicator_catalog"), ["fetched_at", "fetch_id"])
 
 
 def name_filled_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide alignment taking the name from any indicator that has the area-year."""
-    current = current_observations(read_table(spark, tables_dir, "indicator_obs"))
-    return align_panel(current, read_table(spark, tables_dir, "indicator_catalog"), fill_names=True)
+    valid = valid_observations(read_table(spark, tables_dir, "indicator_obs"))
+    return align_latest(valid, read_table(spark, tables_dir, "indicator_catalog"), ["fetched_at", "fetch_id"], fill_names=True)
 
 
 # ---- pipelines and exports -------------------------------------------------------------------

@@ -77,3 +77,41 @@ def align_panel(
         aggs.append(F.max(F.when(F.col("_pos") == first_pos, F.col("country_name"))).alias(spec.name))
         wide = obs.groupBy(F.col("country_code").alias(spec.entity), F.col("year").alias(spec.period)).agg(*aggs)
     return wide.select(spec.entity, spec.name, spec.period, *feats)
+
+
+def align_latest(
+    rows: DataFrame,
+    catalog: DataFrame,
+    order_cols: list[str],
+    spec: PanelSpec = DEFAULT_SPEC,
+    fill_names: bool = False,
+) -> DataFrame:
+    """Newest revision per indicator and the wide pivot in one aggregate keyed by (area, year).
+
+    ``rows`` are valid long observations (indicator, country_code, country_name, year, value plus
+    the ``order_cols`` that rank revisions, newest largest). For each indicator the maximum of a
+    struct led by ``order_cols`` picks its current row; it combines map-side, so the observation
+    log is shuffled once and revisions of a hot key collapse before the shuffle. Names follow
+    the rules of :func:`align_panel`; catalogue positions are a fixed lookup of the indicators.
+    """
+    feats = list(spec.features)
+    positions = {r["indicator"]: int(r["position"]) for r in catalog.select("indicator", "position").collect()}
+    by_position = sorted((f for f in feats if f in positions), key=lambda f: positions[f])
+    slot = {f: f"_r{i}" for i, f in enumerate(feats)}
+    rev = F.struct(*[F.col(c) for c in order_cols], F.col("country_name"), F.col("value"))
+    wide = rows.groupBy(F.col("country_code").alias(spec.entity), F.col("year").alias(spec.period)).agg(
+        *[F.max(F.when(F.col("indicator") == F.lit(f), rev)).alias(slot[f]) for f in feats]
+    )
+    if fill_names:
+        name = F.coalesce(*[F.col(f"{slot[f]}.country_name") for f in by_position]) if by_position else F.lit(None)
+    else:
+        present = rows.where(F.col("indicator").isin(by_position)).select("indicator").distinct().collect()
+        have = {r["indicator"] for r in present}
+        first = next((f for f in by_position if f in have), None)
+        name = F.col(f"{slot[first]}.country_name") if first else F.lit(None)
+    return wide.select(
+        spec.entity,
+        name.cast("string").alias(spec.name),
+        spec.period,
+        *[F.col(f"{slot[f]}.value").alias(f) for f in feats],
+    )

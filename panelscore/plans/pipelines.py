@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelscore.operators.areas import area_dimension
 from panelscore.operators.movers import top_movers
 from panelscore.operators.panel import assert_unique_key, clean_panel, drop_all_null_rows
-from panelscore.operators.revisions import align_panel
+from panelscore.operators.revisions import align_latest
 from panelscore.operators.selection import selected_rows
 from panelscore.plans import charts, dashboard, reports
 from panelscore.plans.flows import score_fact_from, scored_from_clean
@@ -50,8 +50,8 @@ def full_ingest_and_score(
     wh = Warehouse(spark, warehouse_root)
     wh.reset()
     wh.replace("page_quarantine", page_ops.page_quarantine(pages))
-    observations = page_ops.ingest_pages(pages, catalog)
-    panel = drop_all_null_rows(align_panel(observations, catalog, spec), spec.features)
+    records = page_ops.page_records(page_ops.counting_copies(pages), catalog)
+    panel = drop_all_null_rows(align_latest(records, catalog, ["fetched_at", "page_id"], spec), spec.features)
     assert_unique_key(panel, KEY, "aligned panel")
     wh.insert_ignore("dim_country", area_dimension(area_records), ["code"])
     wh.append("dim_year", spark.range(FIRST_YEAR, LAST_YEAR + 1).select(F.col("id").cast("int").alias("year")))

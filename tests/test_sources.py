@@ -1,6 +1,8 @@
 """Fetching pages through a supplied fetcher, SQL views, and CSV round trips."""
 
 import json
+
+import pytest
 import tempfile
 
 from panelscore.plans.views import register_views
@@ -73,3 +75,16 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 40
     assert int(big["spark.sql.shuffle.partitions"]) == 409_600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+@pytest.mark.parametrize("dataset", ["tables_dir", "odd_dir"])
+def test_one_pass_alignment_equals_two_pass(spark, request, dataset):
+    from panelscore.operators.revisions import align_latest, align_panel
+    from panelscore.sources import pages as page_ops
+    from panelscore.sources import read_table
+
+    folder = request.getfixturevalue(dataset)
+    pages, catalog = read_table(spark, folder, "series_pages"), read_table(spark, folder, "indicator_catalog")
+    two = align_panel(page_ops.ingest_pages(pages, catalog), catalog)
+    one = align_latest(page_ops.page_records(page_ops.counting_copies(pages), catalog), catalog, ["fetched_at", "page_id"])
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
