@@ -1,9 +1,9 @@
 """Fetching pages through a supplied fetcher, SQL views, and CSV round trips."""
 
 import json
+import tempfile
 
 import pytest
-import tempfile
 
 from panelscore.plans.views import register_views
 from panelscore.plans.warehouse import read_csv, write_csv
