@@ -1,14 +1,14 @@
-"""SQL statements of what some queries return, for checking them against DuckDB.
+"""SQL statements of what some jobs return, one ``<job>.sql`` file each.
 
-Each statement reads the stored tables as views named after them and lives beside the library as
-``panelscore/sql/<query>.sql``.
+Each statement reads the stored tables as views named after them; the tests run them in DuckDB
+and compare the results with the Spark jobs of the same name.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).parent / "sql"
+SQL_DIR = Path(__file__).parent
 
 
 def all_sql() -> dict[str, str]:

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelscore import jobs, sql_checks
+from panelscore import jobs
+from panelscore.sql import all_sql
 from panelscore.plans import charts, dashboard, reports
 from panelscore.plans.flows import score_fact_from, stored_scored_panel
 from panelscore.operators.movers import top_movers
@@ -40,7 +41,7 @@ def fact(scored):
 @pytest.fixture(scope="module")
 def numpy_fit(tables_dir):
     con = duck_connection(tables_dir, TABLES)
-    imputed = con.execute(sql_checks.all_sql()["global_median_impute"]).df()
+    imputed = con.execute(all_sql()["global_median_impute"]).df()
     X = imputed[list(FEATURES)].to_numpy(dtype=float)
     lo, hi = X.min(axis=0), X.max(axis=0)
     scaled = (X - lo) / (hi - lo)

@@ -2,11 +2,12 @@
 
 import pytest
 
-from panelscore import jobs, sql_checks
+from panelscore import jobs
+from panelscore.sql import all_sql
 from tests.frames import duck_connection, duck_rows, normalised_rows, spark_rows
 
 TABLES = ["panel_facts", "area_records", "indicator_obs", "series_pages", "indicator_catalog", "dashboard_selections"]
-CHECKED = sorted(sql_checks.all_sql())
+CHECKED = sorted(all_sql())
 
 
 @pytest.mark.parametrize("dataset", ["tables_dir", "odd_dir"])
@@ -14,7 +15,7 @@ CHECKED = sorted(sql_checks.all_sql())
 def test_query_matches_sql(spark, request, dataset, name):
     folder = request.getfixturevalue(dataset)
     con = duck_connection(folder, TABLES)
-    cols, expected = duck_rows(con, sql_checks.all_sql()[name])
+    cols, expected = duck_rows(con, all_sql()[name])
     df = getattr(jobs, name)(spark, folder)
     assert df.columns == cols
     got = spark_rows(df)
