@@ -233,3 +233,57 @@ def test_quantile_kmeans_matches_numpy(scored, scored_pd):
     expected = dict(zip(ordered["country_code"], labels))
     got = {r.country_code: r.cluster for r in segment_labels(scored, "quantile").collect()}
     assert got == expected
+
+
+def _numpy_scores(panel):
+    """Pandas/NumPy version of the scoring method on a clean panel frame."""
+    df = panel.copy()
+    for f in FEATURES:
+        df[f] = df[f].fillna(df.groupby("country_code")[f].transform("median"))
+    for f in FEATURES:
+        df[f] = df[f].fillna(df[f].median())
+    X = df[list(FEATURES)].to_numpy(dtype=float)
+    lo, hi = X.min(axis=0), X.max(axis=0)
+    scaled = (X - lo) / (hi - lo)
+    vals, vecs = np.linalg.eigh(np.cov(scaled, rowvar=False))
+    order = np.argsort(vals)[::-1]
+    ratios = vals[order] / vals.sum()
+    raw = np.abs(vecs[:, order]) @ ratios
+    w = raw / raw.sum()
+    df["score"] = r2(sum(scaled[:, j] * w[j] for j in range(len(FEATURES))) * 100.0)
+    return df, np.abs(vecs[:, order]).T, ratios
+
+
+def test_pca_components_match_numpy(spark, tables_dir):
+    con = duck_connection(tables_dir, TABLES)
+    clean = con.execute(all_sql()["clean_panel"]).df()
+    _, loadings, ratios = _numpy_scores(clean)
+    got = jobs.pca_components(spark, tables_dir).toPandas()
+    for r in got.itertuples():
+        assert r.variance_ratio == pytest.approx(ratios[r.component - 1], abs=1e-12)
+        assert r.abs_loading == pytest.approx(loadings[r.component - 1, FEATURES.index(r.feature)], abs=1e-9)
+
+
+def test_known_area_scores_match_numpy(spark, tables_dir):
+    con = duck_connection(tables_dir, TABLES)
+    clean = con.execute(all_sql()["clean_panel"]).df()
+    dim = con.execute(all_sql()["area_dimension_load"]).df()
+    codes = set(dim["code"])
+    expected, _, _ = _numpy_scores(clean[clean["country_code"].isin(codes)])
+    got = jobs.known_area_scores(spark, tables_dir).toPandas()
+    merged = got.merge(expected, on=["country_code", "year"], suffixes=("", "_np"))
+    assert len(merged) == len(got) == len(expected)
+    assert (merged["score"] == merged["score_np"]).all()
+    # Region is NULL only where the catalogue's own value is.
+    regions = got.merge(dim, left_on="country_code", right_on="code", suffixes=("", "_dim"))
+    assert len(regions) == len(got)
+    assert (regions["region"].isna() == regions["region_dim"].isna()).all()
+
+
+def test_scaled_segments_properties(spark, tables_dir, scored):
+    seg = jobs.scaled_kmeans_segments(spark, tables_dir).toPandas()
+    latest = scored.df.where(F.col("year") == scored.latest_year).select("country_code", "score").toPandas()
+    merged = seg.merge(latest, on="country_code")
+    assert len(merged) == len(latest)
+    means = merged.groupby("cluster_id")["score"].mean().sort_index()
+    assert list(means.index) == [0, 1, 2, 3, 4] and means.is_monotonic_increasing
