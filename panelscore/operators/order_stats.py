@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 
 from panelscore.functions import cents
 
-# Most distinct score cents a two-place score in [0, 100] can take.
-MAX_SCORE_CENTS = 10_001
-
-
 @dataclass
 class _Bracket:
     n: int
