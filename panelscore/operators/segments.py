@@ -95,7 +95,7 @@ def _refine_to_fixed_point(points: DataFrame, point_cols: list[str], centers: li
 POINTS_PER_PARTITION = 500_000
 
 
-def prepare_points(points: DataFrame, point_cols: list[str], k: int) -> tuple[DataFrame, int]:
+def prepare_points(points: DataFrame, point_cols: list[str], k: int, persist: bool = True) -> tuple[DataFrame, int]:
     """Check there are at least k distinct points and lay them out for iterative fitting.
 
     Iterative fits run one job per step over the points, so partitions are sized to the point
@@ -109,7 +109,9 @@ def prepare_points(points: DataFrame, point_cols: list[str], k: int) -> tuple[Da
     if parts == 1:
         # Marks the layout as a single partition, so per-step aggregates need no exchange.
         laid_out = laid_out.coalesce(1)
-    return laid_out.persist(StorageLevel.MEMORY_AND_DISK), int(row["n"])
+    if persist:
+        laid_out = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
+    return laid_out, int(row["n"])
 
 
 def kmeans_labels(
@@ -125,7 +127,8 @@ def kmeans_labels(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    laid_out, _ = prepare_points(points.select(spec.entity, *point_cols), point_cols, k)
+    # Only the assembled vectors below are cached; the laid-out rows feed them once.
+    laid_out, _ = prepare_points(points.select(spec.entity, *point_cols), point_cols, k, persist=False)
     data = VectorAssembler(inputCols=point_cols, outputCol="_features").transform(laid_out)
     data = data.select(spec.entity, *point_cols, "_features").persist(StorageLevel.MEMORY_AND_DISK)
 
