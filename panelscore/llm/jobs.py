@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelscore.llm.extraction import extract_pages
 from panelscore.llm.mixing import mixing_plan
 from panelscore.llm.near_duplicates import near_duplicate_groups
+from panelscore.llm.neighbours import nearest_vectors
 from panelscore.llm.quality import fit_quality, quality_score
 from panelscore.llm.sharding import shuffle_into_shards
+from panelscore.llm.toxicity import fit_toxicity, toxicity_score
+from panelscore.llm.url_filter import Rule, judge_urls
 from panelscore.sources import read_table
 
 
+URL_RULES = [
+    Rule("com", "/", "allow"),
+    Rule("example.com", "/en/", "block"),
+    Rule("www.example.com", "/en/", "allow"),
+    Rule("net", "/es/", "block"),
+    Rule("net", "/fr/", "block"),
+]
 #: Documents whose hash leaves no remainder by this are held out of every training.
 HELD_OUT = 5
 
@@ -52,3 +63,29 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select("doc_id", held_out().alias("held_out"), score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int")
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: probability that it is toxic, learned from the labels not held out."""
+    documents = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out())
+    score = toxicity_score(fit_toxicity(documents, labels))
+    return documents.select("doc_id", held_out().alias("held_out"), score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
+    )
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector id, by inner product."""
+    return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, nearest=20)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: host, path and whether its URL is allowed, by the longest rule or by its words."""
+    pages = judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+    return pages.select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per web page: the text of its article, without menus, adverts, forms, comments and other surroundings."""
+    return extract_pages(read_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
