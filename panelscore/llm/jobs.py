@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelscore.llm.decontamination import find_leaks
 from panelscore.llm.extraction import extract_pages
 from panelscore.llm.mixing import mixing_plan
 from panelscore.llm.near_duplicates import near_duplicate_groups
@@ -89,3 +90,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per web page: the text of its article, without menus, adverts, forms, comments and other surroundings."""
     return extract_pages(read_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the edits between it and the passage."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

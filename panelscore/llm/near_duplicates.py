@@ -184,3 +184,20 @@ def near_duplicate_groups(
         F.col("size").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("component_id", "first", "id")).alias("component_id"),
     )
+
+
+def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """The documents with one of each group of near duplicates, the one with the smallest id.
+
+    Texts without words and rows without an id all stay; of rows that share an id one stays.
+    """
+    workspace = Workspace(documents.sparkSession, "without-near-duplicates")
+    groups = near_duplicate_groups(documents, id_column, text_column, **options)
+    groups = workspace.store(groups.groupBy(id_column).agg(F.min("component_id").alias("kept"), F.count("*").alias("rows")), "groups")
+    others = groups.where((F.col("kept") != F.col(id_column))).select(id_column)
+    repeated = groups.where((F.col("rows") > 1) & F.col(id_column).isNotNull()).select(id_column)
+    left = documents.join(others, id_column, "left_anti")
+    if repeated.isEmpty():
+        return left.select(*documents.columns)
+    once = left.join(repeated, id_column, "left_semi").dropDuplicates([id_column])
+    return left.join(repeated, id_column, "left_anti").unionByName(once).select(*documents.columns)
