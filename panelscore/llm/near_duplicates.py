@@ -92,12 +92,8 @@ def _shingler(width: int):
     return shingle
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, workspace: Workspace, name: str, width: int, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose full shingle sets reach the threshold."""
-    named = workspace.store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{name}-ids")
-    kind = texts.schema["id"].dataType
-    schema = T.StructType([T.StructField("id", kind), T.StructField("shingles", T.ArrayType(T.LongType()))])
-    sets = workspace.store(texts.join(named, "id", "left_semi").mapInArrow(_shingler(width), schema), f"{name}-sets")
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -110,6 +106,34 @@ def _similar(pairs: DataFrame, texts: DataFrame, workspace: Workspace, name: str
     )
 
 
+def _across(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components that can still be similar.
+
+    Of two similar sets, each shares one of its rarest shingles with the other's rarest, if
+    "rarest" takes in one more than the shingles that a similar set may lack. Edited copies of one
+    text have rare shingles of their own, so they meet here only if they are close.
+    """
+    size = F.size("shingles").alias("size")
+    single = sets.select("id", size, F.explode("shingles").alias("shingle"))
+    often = Window.partitionBy("shingle")
+    shared = single.withColumn("times", F.count("*").over(often)).where("times > 1")
+    own = Window.partitionBy("id")
+    rank = F.row_number().over(own.orderBy("times", "shingle")) + F.col("size") - F.count("*").over(own)
+    rare = shared.withColumn("rank", rank).where(F.col("rank") * 100 <= F.col("size") * (100 - percent) + 100)
+    rare = rare.join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        "shingle", "id", F.coalesce("component", "id").alias("component")
+    )
+    rare = rare.withColumn("lead", F.min("component").over(often)).withColumn("last", F.max("component").over(often))
+    rare = rare.where("lead <> last")
+    strangers = rare.where("component <> lead").select("shingle", F.col("id").alias("x"), F.col("component").alias("of_x"))
+    return (
+        strangers.join(rare.select("shingle", F.col("id").alias("y"), F.col("component").alias("of_y")), "shingle")
+        .where("of_x <> of_y")
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -127,9 +151,9 @@ def near_duplicate_groups(
     above 50.
 
     Equal sets are merged first. Among the sets that share a sketch word, each is checked against
-    its predecessor and the first; then, where a word joins sets of different components, those are
-    checked against each other. So a group of copies costs its size, not its square, and every pair
-    that shares a word is either checked or already in one component.
+    its predecessor and the first. Where a word still joins sets of different components, those are
+    compared again, by their rarest shingles. So a group of copies costs its size, not its square,
+    and every pair of similar sets is either checked or already in one component.
     """
     workspace = Workspace(documents.sparkSession, "near-duplicates")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
@@ -155,22 +179,18 @@ def near_duplicate_groups(
     texts = texts.where("id is not null")
     tried = near.where("previous is not null").select(F.explode(F.array("lead", "previous")).alias("a"), F.col("id").alias("b"))
     tried = workspace.store(tried.distinct(), "first-pairs")
-    links = _similar(tried, texts, workspace, "first", width, percent)
-    found = components(links, workspace, "first-components")
-
-    placed = near.select("key", "id", "lead").join(found.withColumnRenamed("node", "id"), "id", "left")
-    placed = placed.select("key", "id", "lead", F.coalesce("component", "id").alias("component"))
-    heads = placed.where("id = lead").select("key", F.col("component").alias("lead_component"))
-    placed = workspace.store(placed.join(heads, "key"), "placed")
-    strangers = placed.where("component <> lead_component").select("key", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    open_pairs = (
-        strangers.join(placed.select("key", F.col("id").alias("y"), F.col("component").alias("of_y")), "key")
-        .where("of_x <> of_y")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = _similar(workspace.store(open_pairs, "second-pairs"), texts, workspace, "second", width, percent)
+    kind = texts.schema["id"].dataType
+    schema = T.StructType([T.StructField("id", kind), T.StructField("shingles", T.ArrayType(T.LongType()))])
+    involved = workspace.store(near.select("id").distinct(), "involved")
+    sets = texts.join(involved, "id", "left_semi").mapInArrow(_shingler(width), schema)
+    sets = workspace.store(sets, "sets")
+    found = components(workspace.store(_similar(tried, sets, percent), "links"), workspace, "first-components")
+
+    placed = near.select("key", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
+    mixed_keys = placed.groupBy("key").agg(F.min(F.coalesce("component", "id")).alias("low"), F.max(F.coalesce("component", "id")).alias("high"))
+    unsettled = placed.join(mixed_keys.where("low <> high").select("key"), "key", "left_semi").select("id").distinct()
+    more = workspace.store(_across(sets.join(unsettled, "id", "left_semi"), found, percent), "second-pairs")
+    more = _similar(more, sets, percent)
     merged = more.join(found.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left").join(
         found.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left"
     )
