@@ -106,28 +106,44 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _across(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets in different components that can still be similar.
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(shingle, id, typical): the rarest shingles of each set that other sets have too.
 
     Of two similar sets, each shares one of its rarest shingles with the other's rarest, if
     "rarest" takes in one more than the shingles that a similar set may lack. Edited copies of one
-    text have rare shingles of their own, so they meet here only if they are close.
+    text have rare shingles of their own, so they meet here only if they are close. ``typical`` is
+    the share of a set's shingles that other sets have.
     """
-    size = F.size("shingles").alias("size")
-    single = sets.select("id", size, F.explode("shingles").alias("shingle"))
-    often = Window.partitionBy("shingle")
-    shared = single.withColumn("times", F.count("*").over(often)).where("times > 1")
+    single = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = single.withColumn("times", F.count("*").over(Window.partitionBy("shingle"))).where("times > 1")
     own = Window.partitionBy("id")
-    rank = F.row_number().over(own.orderBy("times", "shingle")) + F.col("size") - F.count("*").over(own)
-    rare = shared.withColumn("rank", rank).where(F.col("rank") * 100 <= F.col("size") * (100 - percent) + 100)
-    rare = rare.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "shingle", "id", F.coalesce("component", "id").alias("component")
-    )
-    rare = rare.withColumn("lead", F.min("component").over(often)).withColumn("last", F.max("component").over(often))
-    rare = rare.where("lead <> last")
-    strangers = rare.where("component <> lead").select("shingle", F.col("id").alias("x"), F.col("component").alias("of_x"))
+    count = F.count("*").over(own)
+    rank = F.row_number().over(own.orderBy("times", "shingle")) + F.col("size") - count
+    ranked = shared.select("shingle", "id", "size", rank.alias("rank"), (count / F.col("size")).alias("typical"))
+    return ranked.where(F.col("rank") * 100 <= F.col("size") * (100 - percent) + 100).select("shingle", "id", "typical")
+
+
+def _placed(rare: DataFrame, found: DataFrame) -> DataFrame:
+    """``rare`` with each set's component, and the most typical set of each shingle with its own."""
+    first = Window.partitionBy("shingle").orderBy(F.desc("typical"), "id")
+    placed = rare.join(found.withColumnRenamed("node", "id"), "id", "left")
+    placed = placed.select("shingle", "id", "typical", F.coalesce("component", "id").alias("component"))
+    lead = F.first(F.struct("id", "component")).over(first)
+    return placed.select("shingle", "id", "component", lead.alias("lead"))
+
+
+def _to_leads(placed: DataFrame) -> DataFrame:
+    """Pairs of a set and the most typical one with a shingle of its own, if in different components."""
+    apart = placed.where("component <> lead.component")
+    return apart.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
+
+
+def _across(placed: DataFrame) -> DataFrame:
+    """All pairs of sets in different components that share a rare shingle."""
+    strangers = placed.where("component <> lead.component").select("shingle", F.col("id").alias("x"), F.col("component").alias("of_x"))
+    all_ = placed.select("shingle", F.col("id").alias("y"), F.col("component").alias("of_y"))
     return (
-        strangers.join(rare.select("shingle", F.col("id").alias("y"), F.col("component").alias("of_y")), "shingle")
+        strangers.join(all_, "shingle")
         .where("of_x <> of_y")
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
@@ -152,7 +168,8 @@ def near_duplicate_groups(
 
     Equal sets are merged first. Among the sets that share a sketch word, each is checked against
     its predecessor and the first. Where a word still joins sets of different components, those are
-    compared again, by their rarest shingles. So a group of copies costs its size, not its square,
+    compared again by their rarest shingles: first with the most typical set, then across the
+    components that are left. So a group of copies costs its size, not its square,
     and every pair of similar sets is either checked or already in one component.
     """
     workspace = Workspace(documents.sparkSession, "near-duplicates")
@@ -184,21 +201,19 @@ def near_duplicate_groups(
     involved = workspace.store(near.select("id").distinct(), "involved")
     sets = texts.join(involved, "id", "left_semi").mapInArrow(_shingler(width), schema)
     sets = workspace.store(sets, "sets")
-    found = components(workspace.store(_similar(tried, sets, percent), "links"), workspace, "first-components")
+    links = workspace.store(_similar(tried, sets, percent), "first-links")
+    found = components(links, workspace, "first-components")
 
     placed = near.select("key", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
-    mixed_keys = placed.groupBy("key").agg(F.min(F.coalesce("component", "id")).alias("low"), F.max(F.coalesce("component", "id")).alias("high"))
-    unsettled = placed.join(mixed_keys.where("low <> high").select("key"), "key", "left_semi").select("id").distinct()
-    more = workspace.store(_across(sets.join(unsettled, "id", "left_semi"), found, percent), "second-pairs")
-    more = _similar(more, sets, percent)
-    merged = more.join(found.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left").join(
-        found.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left"
-    )
-    merged = merged.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
-    top = components(merged, workspace, "second-components").select(F.col("node").alias("component"), F.col("component").alias("top"))
-    placed = found.join(top, "component", "full").select(
-        F.coalesce("node", "component").alias("first"), F.coalesce("top", "component").alias("component_id")
-    )
+    component = F.coalesce("component", "id")
+    apart = placed.groupBy("key").agg(F.min(component).alias("low"), F.max(component).alias("high")).where("low <> high")
+    unsettled = placed.join(apart.select("key"), "key", "left_semi").select("id").distinct()
+    rare = workspace.store(_rare_shingles(sets.join(unsettled, "id", "left_semi"), percent), "rare-shingles")
+    for name, candidates in (("second", _to_leads), ("third", _across)):
+        pairs = workspace.store(candidates(_placed(rare, found)), f"{name}-pairs")
+        links = links.unionByName(workspace.store(_similar(pairs, sets, percent), f"{name}-links"))
+        found = components(links, workspace, f"{name}-components")
+    placed = found.select(F.col("node").alias("first"), F.col("component").alias("component_id"))
     return members.join(placed, "first", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
