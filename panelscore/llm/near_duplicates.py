@@ -107,12 +107,12 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """(shingle, id, typical): the rarest shingles of each set that other sets have too.
+    """(shingle, id, typical, size, rest): the rarest shingles of each set that other sets have too.
 
     Of two similar sets, each shares one of its rarest shingles with the other's rarest, if
     "rarest" takes in one more than the shingles that a similar set may lack. Edited copies of one
     text have rare shingles of their own, so they meet here only if they are close. ``typical`` is
-    the share of a set's shingles that other sets have.
+    the share of a set's shingles that other sets have, ``rest`` counts its more frequent ones.
     """
     single = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = single.withColumn("times", F.count("*").over(Window.partitionBy("shingle"))).where("times > 1")
@@ -120,32 +120,39 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     count = F.count("*").over(own)
     rank = F.row_number().over(own.orderBy("times", "shingle")) + F.col("size") - count
     ranked = shared.select("shingle", "id", "size", rank.alias("rank"), (count / F.col("size")).alias("typical"))
-    return ranked.where(F.col("rank") * 100 <= F.col("size") * (100 - percent) + 100).select("shingle", "id", "typical")
+    return ranked.where(F.col("rank") * 100 <= F.col("size") * (100 - percent) + 100).select(
+        "shingle", "id", "typical", "size", (F.col("size") - F.col("rank")).alias("rest")
+    )
 
 
 def _placed(rare: DataFrame, found: DataFrame) -> DataFrame:
     """``rare`` with each set's component, and the most typical set of each shingle with its own."""
     first = Window.partitionBy("shingle").orderBy(F.desc("typical"), "id")
     placed = rare.join(found.withColumnRenamed("node", "id"), "id", "left")
-    placed = placed.select("shingle", "id", "typical", F.coalesce("component", "id").alias("component"))
+    placed = placed.withColumn("component", F.coalesce("component", "id"))
     lead = F.first(F.struct("id", "component")).over(first)
-    return placed.select("shingle", "id", "component", lead.alias("lead"))
+    return placed.withColumn("lead", lead)
 
 
-def _to_leads(placed: DataFrame) -> DataFrame:
+def _to_leads(placed: DataFrame, percent: int) -> DataFrame:
     """Pairs of a set and the most typical one with a shingle of its own, if in different components."""
     apart = placed.where("component <> lead.component")
     return apart.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
 
 
-def _across(placed: DataFrame) -> DataFrame:
-    """All pairs of sets in different components that share a rare shingle."""
-    strangers = placed.where("component <> lead.component").select("shingle", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    all_ = placed.select("shingle", F.col("id").alias("y"), F.col("component").alias("of_y"))
+def _across(placed: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets in different components that share a rare shingle and can be similar.
+
+    At the rarest shingle that two sets share, they have at most their more frequent ones in common
+    besides, which leaves out most pairs of texts that share a common passage only.
+    """
+    of = {side: [F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "rest")] for side in "xy"}
+    strangers = placed.where("component <> lead.component").select("shingle", *of["x"])
+    most = F.least("rest_x", "rest_y") + 1
     return (
-        strangers.join(all_, "shingle")
-        .where("of_x <> of_y")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        strangers.join(placed.select("shingle", *of["y"]), "shingle")
+        .where((F.col("component_x") != F.col("component_y")) & (most * (100 + percent) >= (F.col("size_x") + F.col("size_y")) * percent))
+        .select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b"))
         .distinct()
     )
 
@@ -210,7 +217,7 @@ def near_duplicate_groups(
     unsettled = placed.join(apart.select("key"), "key", "left_semi").select("id").distinct()
     rare = workspace.store(_rare_shingles(sets.join(unsettled, "id", "left_semi"), percent), "rare-shingles")
     for name, candidates in (("second", _to_leads), ("third", _across)):
-        pairs = workspace.store(candidates(_placed(rare, found)), f"{name}-pairs")
+        pairs = workspace.store(candidates(_placed(rare, found), percent), f"{name}-pairs")
         links = links.unionByName(workspace.store(_similar(pairs, sets, percent), f"{name}-links"))
         found = components(links, workspace, f"{name}-components")
     placed = found.select(F.col("node").alias("first"), F.col("component").alias("component_id"))
