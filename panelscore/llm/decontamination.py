@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from panelscore.llm.text_arrays import mixed, slices, word_bounds, word_hashes
 
@@ -217,7 +218,7 @@ def find_leaks(
             for batch in batches:
                 hits = list(index.value.leaks(batch.column(1)))
                 rows = pa.array([row for row, _, _ in hits], pa.int64())
-                items = pa.array([names[item] for _, item, _ in hits])
+                items = pa.array([names[item] for _, item, _ in hits], to_arrow_type(kinds[1]))
                 found = [batch.column(0).take(rows), items, pa.array([d for _, _, d in hits], pa.int64())]
                 if hits:
                     yield pa.RecordBatch.from_arrays(found, names=[id_column, item_column, "distance"])

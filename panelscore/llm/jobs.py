@@ -11,6 +11,7 @@ from panelscore.llm.mixing import mixing_plan
 from panelscore.llm.near_duplicates import near_duplicate_groups
 from panelscore.llm.neighbours import nearest_vectors
 from panelscore.llm.quality import fit_quality, quality_score
+from panelscore.llm.repeats import remove_repeats
 from panelscore.llm.sharding import shuffle_into_shards
 from panelscore.llm.toxicity import fit_toxicity, toxicity_score
 from panelscore.llm.url_filter import Rule, judge_urls
@@ -95,3 +96,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the edits between it and the passage."""
     return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: bytes and runs removed because a document with a smaller id has them too, and a digest of the rest."""
+    return remove_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"
+    )

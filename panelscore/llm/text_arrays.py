@@ -101,6 +101,18 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed(out)
 
 
+class ByteHashes:
+    """64-bit hashes of any substrings of a run of bytes, each in constant time."""
+
+    def __init__(self, data: np.ndarray):
+        base, self._inverse = _power_tables(len(data) + 1)
+        self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_LETTERS[data] * base[: len(data)], out=self._sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+
+
 def shingle_hashes(words: np.ndarray, text: np.ndarray, texts: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``width`` words, ordered by text, and the offsets of each text's runs.
 
