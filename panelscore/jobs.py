@@ -157,8 +157,13 @@ def segment_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_improved(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten areas whose score rose most between the panel's first and last year."""
-    return top_movers(stored_scored_panel(spark, tables_dir).df, 10, "improvement")
+    """Ten areas whose score rose most between the panel's first and last year, as stored."""
+    from panelscore.plans.warehouse import Warehouse
+    from panelscore.session import run_folder
+
+    warehouse = Warehouse(spark, run_folder(spark, "warehouse"))
+    warehouse.replace("most_improved", top_movers(stored_scored_panel(spark, tables_dir).df, 10, "improvement"))
+    return warehouse.read("most_improved")
 
 
 def top_finishers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,18 +251,7 @@ def segment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start and end scores of the top movers as two rows each."""
-    movers = most_improved(spark, tables_dir)
-    return movers.select(
-        "country_code",
-        "country_name",
-        F.explode(
-            F.array(
-                F.struct(F.lit("start").alias("endpoint"), F.col("score_start").alias("score")),
-                F.struct(F.lit("end").alias("endpoint"), F.col("score_end").alias("score")),
-            )
-        ).alias("e"),
-        "improvement",
-    ).select("country_code", "country_name", "e.endpoint", "e.score", "improvement")
+    return reports.before_after(most_improved(spark, tables_dir))
 
 
 def max_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,6 +259,44 @@ def max_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return most_improved(spark, tables_dir).agg(F.max("improvement").alias("max_improvement"))
 
 
+def region_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score per region and year, for per-region trend lines."""
+    return reports.region_trends(stored_scored_panel(spark, tables_dir).df)
+
+
+def rescore_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What leaving out the corruption indicator changes: both scores per area and year, and their difference."""
+    key = ["country_code", "year"]
+    six = stored_scored_panel(spark, tables_dir).df.select(*key, "country_name", F.col("score").alias("score_six"))
+    five = rescore_five_features(spark, tables_dir).select(*key, F.col("score").alias("score_five"))
+    return six.join(five, key, "left").select(
+        "country_code", "country_name", "year", "score_six", "score_five",
+        F.bround(F.col("score_five") - F.col("score_six"), 2).alias("difference"),
+    )
+
+
+def facts_with_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored wide facts with region and income level of their areas, by SQL over the star schema."""
+    stored_area_dimension(spark, tables_dir).createOrReplaceTempView("dim_country")
+    panel_ops.current_versions(read_table(spark, tables_dir, "panel_facts")).createOrReplaceTempView("fact_economic")
+    features = ", ".join(f"f.{name}" for name in FEATURES)
+    return spark.sql(
+        f"SELECT f.country_code, f.country_name, f.year, {features}, c.region, c.income_level "
+        "FROM fact_economic f LEFT JOIN dim_country c ON f.country_code = c.code"
+    )
+
+
+def model_link_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of the score facts without an area, and areas without scores."""
+    scored = stored_scored_panel(spark, tables_dir).df.groupBy("country_code").agg(F.count("*").alias("score_rows"))
+    areas = stored_area_dimension(spark, tables_dir).select(F.col("code").alias("country_code"), F.lit(True).alias("listed"))
+    return scored.join(areas, "country_code", "full").where("score_rows is null or listed is null").select(
+        "country_code",
+        F.when(F.col("listed").isNull(), "no_area").otherwise("no_scores").alias("problem"),
+        F.coalesce("score_rows", F.lit(0)).alias("score_rows"),
+    )
+
+
 # ---- approximate profiles at scale -----------------------------------------------------------
 
 
@@ -480,15 +512,12 @@ def full_ingest_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rescore_five_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five-feature rescore of the stored wide facts, run twice to show the tables are replaced."""
+    """Five-feature rescore of the stored wide facts, into a fresh warehouse."""
     from panelscore.plans.pipelines import rescore_five_features as run
     from panelscore.session import run_folder
 
     root = run_folder(spark, "warehouse")
-    facts = read_table(spark, tables_dir, "panel_facts")
-    areas = read_table(spark, tables_dir, "area_records")
-    run(spark, facts, areas, root)
-    return run(spark, facts, areas, root)
+    return run(spark, read_table(spark, tables_dir, "panel_facts"), read_table(spark, tables_dir, "area_records"), root)
 
 
 def report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -521,23 +550,29 @@ def scores_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page ingest run as a stream over the landed pages, to completion, then read back."""
     from panelscore.session import run_folder
+    from panelscore.streaming.common import table_files
     from panelscore.streaming.pages import run_page_ingest
 
     catalog = read_table(spark, tables_dir, "indicator_catalog")
-    return run_page_ingest(spark, tables_dir, catalog, run_folder(spark, "stream-pages"), "series_pages.parquet")
+    folder, files = table_files(spark, tables_dir, "series_pages")
+    return run_page_ingest(spark, folder, catalog, run_folder(spark, "stream-pages"), files)
 
 
 def streaming_revision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current observations kept by a stream over the observation log."""
     from panelscore.session import run_folder
+    from panelscore.streaming.common import table_files
     from panelscore.streaming.revisions import run_revision_log
 
-    return run_revision_log(spark, tables_dir, run_folder(spark, "stream-revisions"), "indicator_obs.parquet")
+    folder, files = table_files(spark, tables_dir, "indicator_obs")
+    return run_revision_log(spark, folder, run_folder(spark, "stream-revisions"), files)
 
 
 def streaming_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completeness report kept by a stream over the stored panel rows."""
     from panelscore.session import run_folder
+    from panelscore.streaming.common import table_files
     from panelscore.streaming.completeness import run_completeness
 
-    return run_completeness(spark, tables_dir, run_folder(spark, "stream-completeness"), "panel_facts.parquet")
+    folder, files = table_files(spark, tables_dir, "panel_facts")
+    return run_completeness(spark, folder, run_folder(spark, "stream-completeness"), files)

@@ -5,8 +5,9 @@ Two cases cover every median and percentile in the product:
 * Continuous values (features). The exact median per key is found by bracketing: an approximate
   quantile sketch (mergeable, partially aggregated) brackets the middle ranks, one counting pass
   fixes how many values fall below and inside the bracket, and the bracket narrows by about
-  three orders of magnitude per round. Only when a bracket holds at most ``direct_limit`` values
-  are those values ranked exactly, one task per key.
+  three orders of magnitude per round. When a bracket holds at most ``direct_limit`` values, or
+  stops shrinking because a few heavily repeated values fill it, its distinct values are counted and
+  the middle ranks read off the running sums.
 * Two-place scores. A score in 0-100 at two places takes at most 10,001 values, so a count per
   score cent is a small table; ranks, percentiles and medians are read off its running sums.
 """
@@ -29,7 +30,8 @@ class _Bracket:
     hi: float | None = None
     below: int = 0
     inside: int = 0
-    frozen: bool = False
+    widen: int = 1
+    narrowed: bool = True
 
 
 def _in_bracket(value: str, b: _Bracket):
@@ -47,7 +49,6 @@ def exact_medians(
     value: str,
     direct_limit: int = 2_000_000,
     accuracy: int = 10_000,
-    max_rounds: int = 8,
     counts: dict[str, int] | None = None,
 ) -> dict[str, float | None]:
     """Exact median of ``value`` for each ``key`` (mean of the middle pair for an even count).
@@ -60,19 +61,19 @@ def exact_medians(
         counts = {r[0]: int(r[1]) for r in vals.groupBy(key).agg(F.count(F.lit(1))).collect()}
     brackets = {k: _Bracket(n=n, k_lo=(n - 1) // 2, k_hi=n // 2, inside=n) for k, n in counts.items() if n > 0}
     margin = 3.0 / accuracy
-    for _ in range(max_rounds):
+    while True:
         wide = [
             k
             for k, b in brackets.items()
-            if b.inside > direct_limit and not b.frozen and not (b.lo is not None and b.lo == b.hi)
+            if b.inside > direct_limit and b.narrowed and not (b.lo is not None and b.lo == b.hi)
         ]
         if not wide:
             break
         aggs = []
         for i, k in enumerate(wide):
             b = brackets[k]
-            f_lo = max(0.0, (b.k_lo - b.below) / b.inside - margin)
-            f_hi = min(1.0, (b.k_hi - b.below) / b.inside + margin)
+            f_lo = max(0.0, (b.k_lo - b.below) / b.inside - margin * b.widen)
+            f_hi = min(1.0, (b.k_hi - b.below) / b.inside + margin * b.widen)
             sel = F.when((F.col(key) == F.lit(k)) & _in_bracket(value, b), F.col(value))
             aggs.append(F.percentile_approx(sel, [f_lo, f_hi], accuracy).alias(f"q{i}"))
         qrow = vals.agg(*aggs).first()
@@ -90,9 +91,10 @@ def exact_medians(
             b = brackets[k]
             # Keep the narrower bracket only if it provably holds both middle ranks.
             if below <= b.k_lo and b.k_hi < below + inside:
+                b.narrowed = inside < b.inside
                 b.lo, b.hi, b.below, b.inside = float(lo), float(hi), below, inside
             else:
-                b.frozen = True
+                b.widen *= 4
     result: dict[str, float | None] = {k: None for k in counts}
     whole, pending = [], {}
     for k, b in brackets.items():
@@ -109,18 +111,21 @@ def exact_medians(
     if pending:
         cond = None
         rank_offset = F.lit(0).cast("long")
-        targets = None
         for k, b in pending.items():
             c = (F.col(key) == F.lit(k)) & _in_bracket(value, b)
             cond = c if cond is None else cond | c
             rank_offset = F.when(F.col(key) == F.lit(k), F.lit(b.below)).otherwise(rank_offset)
-            t = (F.col(key) == F.lit(k)) & F.col("_rank").isin(b.k_lo, b.k_hi)
-            targets = t if targets is None else targets | t
-        ranked = vals.where(cond).withColumn(
-            "_rank", F.row_number().over(Window.partitionBy(key).orderBy(value)) - 1 + rank_offset
-        )
-        for r in ranked.where(targets).groupBy(key).agg(F.avg(value).alias("m")).collect():
-            result[r[0]] = float(r[1])
+        counted = vals.where(cond).groupBy(key, value).agg(F.count(F.lit(1)).alias("_times"))
+        order = Window.partitionBy(key).orderBy(value)
+        counted = counted.withColumn("_end", F.sum("_times").over(order) + rank_offset)
+        holds = [
+            F.min(F.when((F.col(key) == F.lit(k)) & (F.col("_end") > F.lit(rank)), F.col(value))).alias(f"m{i}_{j}")
+            for i, (k, b) in enumerate(pending.items())
+            for j, rank in enumerate((b.k_lo, b.k_hi))
+        ]
+        middle = counted.agg(*holds).first()
+        for i, k in enumerate(pending):
+            result[k] = (float(middle[f"m{i}_0"]) + float(middle[f"m{i}_1"])) / 2
     return result
 
 
@@ -134,11 +139,12 @@ def score_cents_histogram(df: DataFrame, score: str = "score", groups: list[str]
     )
 
 
-def score_percentiles(hist: DataFrame, fractions: dict[str, float], groups: list[str] | None = None) -> DataFrame:
-    """Continuous (interpolated) percentiles of scores, in score units, from a cents histogram.
+def score_percentiles(hist: DataFrame, fractions: dict[str, float], groups: list[str] | None = None, per_unit: float = 100.0) -> DataFrame:
+    """Continuous (interpolated) percentiles of scores from a cents histogram.
 
     For fraction p over n scores, position h = p * (n - 1); the result interpolates between the
     scores at 0-based ranks floor(h) and ceil(h), as the standard continuous percentile does.
+    Results are cents divided by ``per_unit``: 100 for score units, 1 for cents.
     The output also carries the count ``n`` and the extreme cents ``min_c`` and ``max_c``.
     """
     groups = groups or []
@@ -160,5 +166,5 @@ def score_percentiles(hist: DataFrame, fractions: dict[str, float], groups: list
     cols = [F.col(g) for g in groups] + [F.col("n"), F.col("min_c"), F.col("max_c")]
     for name, (lo, hi, fr) in parts.items():
         c_lo, c_hi = F.col(lo).cast("double"), F.col(hi).cast("double")
-        cols.append(((c_lo + F.col(fr) * (c_hi - c_lo)) / F.lit(100.0)).alias(name))
+        cols.append(((c_lo + F.col(fr) * (c_hi - c_lo)) / F.lit(per_unit)).alias(name))
     return agg.select(*cols)

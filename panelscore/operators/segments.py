@@ -79,8 +79,8 @@ def lloyd(points: DataFrame, point_cols: list[str], centers: list[list[float]],
     return current
 
 
-def _refine_to_fixed_point(points: DataFrame, point_cols: list[str], centers: list[list[float]], max_steps: int = 50):
-    """Move centres to their members' means until the assignment no longer changes."""
+def _refine_to_fixed_point(points: DataFrame, point_cols: list[str], centers: list[list[float]], max_steps: int = 1000):
+    """Move centres to their members' means until they stay; an error if they never do."""
     current = centers
     for _ in range(max_steps):
         moved, sizes = _cluster_means(points, point_cols, current)
@@ -88,7 +88,7 @@ def _refine_to_fixed_point(points: DataFrame, point_cols: list[str], centers: li
         if max(abs(a - b) for ca, cb in zip(moved, current) for a, b in zip(ca, cb)) <= 1e-12 * scale:
             return moved, sizes
         current = moved
-    return current, _cluster_means(points, point_cols, current)[1]
+    raise RuntimeError(f"K-Means centres still move after {max_steps} steps")
 
 
 # Clustering points per partition: a partition of 500k points of a few doubles is tens of MB.
@@ -136,22 +136,18 @@ def kmeans_labels(
         # k-means|| seeding (the scalable form of k-means++) needs far fewer Lloyd iterations
         # than random seeding; each start differs only by its seed.
         km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, initMode="k-means||", featuresCol="_features", predictionCol="_raw")
-        try:
-            model = km.fit(data)
-        except Exception:
-            # Seeding can find fewer than k distinct centres on small point sets; skip the start.
-            return None
+        model = km.fit(data)
         sizes = list(model.summary.clusterSizes)
         return model.summary.trainingCost, i, model, sizes, model.summary.numIter
 
     # The starts are independent Spark jobs; submitting them together keeps the cluster busy.
     with ThreadPoolExecutor(max_workers=starts) as pool:
         fits = list(pool.map(fit, range(starts)))
-    full = [f for f in fits if f is not None and len(f[3]) == k and min(f[3]) > 0]
+    full = [f for f in fits if len(f[3]) == k and min(f[3]) > 0]
     if not full:
         # Every random start collapsed (few distinct points): start from fixed quantile rows.
         centers = _quantile_centres(data.select(spec.entity, *point_cols), point_cols, [point_cols[0], spec.entity], k)
-        centers, sizes = _refine_to_fixed_point(data, point_cols, centers, max_steps=max_iter)
+        centers, sizes = _refine_to_fixed_point(data, point_cols, centers)
         if min(sizes) == 0:
             raise ValueError(f"no K-Means start produced {k} non-empty clusters")
         return data.select(spec.entity, nearest_center(point_cols, centers).alias("cluster"))

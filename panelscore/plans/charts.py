@@ -72,32 +72,17 @@ def improver_bars(movers: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFram
 def feature_correlation(scored: DataFrame, variables: list[str]) -> DataFrame:
     """Pearson r for each pair (a, b) with b at or before a, over rows where both are present.
 
-    Rows are fanned out once per pair and reduced by pair with mergeable moments, so the whole
-    matrix is one aggregation with map-side combining. r is NULL for fewer than two rows or a
-    constant side; the diagonal is exactly 1 otherwise.
+    One global aggregate holds the mergeable moments of all pairs, so each row is read once. r is
+    NULL for fewer than two rows or a constant side; the diagonal is exactly 1 otherwise.
     """
     pairs = []
     for i, a in enumerate(variables):
-        for j in range(i + 1):
-            b = variables[j]
-            pairs.append(
-                F.struct(
-                    F.lit(i * 100 + j).alias("pos"),
-                    F.lit(a).alias("feature_a"),
-                    F.lit(b).alias("feature_b"),
-                    F.col(a).cast("double").alias("x"),
-                    F.col(b).cast("double").alias("y"),
-                )
-            )
-    long_df = scored.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
-    agg = long_df.groupBy("pos", "feature_a", "feature_b").agg(
-        F.count_if(both).alias("n"),
-        F.covar_samp(x, y).alias("cxy"),
-        F.var_samp(x).alias("vx"),
-        F.var_samp(y).alias("vy"),
-    )
+        for j, b in enumerate(variables[: i + 1]):
+            both = F.col(a).isNotNull() & F.col(b).isNotNull()
+            x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
+            moments = F.count_if(both).alias("n"), F.covar_samp(x, y).alias("cxy"), F.var_samp(x).alias("vx"), F.var_samp(y).alias("vy")
+            pairs.append(F.struct(F.lit(i * 100 + j).alias("pos"), F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), *moments))
+    agg = scored.agg(F.array(*pairs).alias("pairs")).select(F.explode("pairs").alias("p")).select("p.*")
     defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
     r = F.when(
         defined,

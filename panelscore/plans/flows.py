@@ -84,7 +84,8 @@ def segment_labels(scored: ScoredPanel, method: str = "kmeans", spec: PanelSpec
     """Raw latest-year cluster labels by ``method``: kmeans, quantile or scaled."""
     points, cols = point_columns(scored, scaled=(method == "scaled"))
     if method == "quantile":
-        return quantile_kmeans_labels(points, cols, [cols[0], spec.entity], spec)
+        order = [c for c in ("gdp_per_capita_usd",) if c in cols]
+        return quantile_kmeans_labels(points, cols, [*order, spec.entity], spec)
     return kmeans_labels(points, cols, spec)
 
 

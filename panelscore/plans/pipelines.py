@@ -125,6 +125,9 @@ def refresh_reports(
         "trend_line": reports.trend_line(fact, spec),
         "feature_correlation": charts.feature_correlation(fact, [*feats, "score"]),
         "segment_shares": charts.segment_shares(fact, latest, spec),
+        "before_after": reports.before_after(movers, spec),
+        "max_gain": movers.agg(F.max("improvement").alias("max_improvement")),
+        "region_trends": reports.region_trends(fact, spec),
         "country_means": dashboard.country_means(rows, spec),
         "score_bins": dashboard.score_bins(rows),
         "segment_row_counts": dashboard.segment_row_counts(rows),

@@ -57,6 +57,19 @@ def yearly_trend(scored: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
     return sort_bounded(trend, spec.period)
 
 
+def region_trends(scored: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Unrounded mean score per region and year; a NULL region is a group of its own."""
+    return scored.groupBy("region", spec.period).agg(mean_score().alias("score"))
+
+
+def before_after(movers: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Start and end scores of the movers as two rows each."""
+    ends = [F.struct(F.lit(name).alias("endpoint"), F.col(f"score_{name}").alias("score")) for name in ("start", "end")]
+    return movers.select(spec.entity, spec.name, F.explode(F.array(*ends)).alias("e"), "improvement").select(
+        spec.entity, spec.name, "e.endpoint", "e.score", "improvement"
+    )
+
+
 def segment_summary(fact: DataFrame, latest_year: int, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Latest-year size and score statistics per segment, best segment first."""
     summary = (
@@ -85,8 +98,8 @@ def bottom_quartile(fact: DataFrame, latest_year: int, spec: PanelSpec = DEFAULT
     The percentile comes from the bounded score-cents histogram; rows are compared in cents.
     """
     latest = latest_rows(fact, latest_year, spec)
-    q = score_percentiles(score_cents_histogram(latest), {"p25": 0.25})
-    threshold_cents = q.select(F.col("p25") * F.lit(100.0)).scalar()
+    q = score_percentiles(score_cents_histogram(latest), {"p25": 0.25}, per_unit=1.0)
+    threshold_cents = q.select("p25").scalar()
     return (
         latest.where(cents("score").cast("double") <= threshold_cents)
         .orderBy(F.col("score").asc(), F.col(spec.entity).asc())

@@ -43,7 +43,9 @@ def records_text(body: Column) -> Column:
 
 
 def is_array(text: Column) -> Column:
-    return F.json_array_length(text).isNotNull()
+    """Whether the text is one JSON array and nothing else; parsers ignore what follows its end."""
+    inside = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.json_array_length(text).isNotNull() & F.coalesce(inside == 2, F.lit(False))
 
 
 def quarantine_reason(status: Column, body: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelscore.sources import pages as page_ops
 from panelscore.sources.tables import TABLE_SCHEMAS
-from panelscore.streaming.common import landed_files, run_to_end, write_batch
+from panelscore.streaming.common import landed_files, path_status, run_to_end, write_batch
 
 COPY_COLS = ["request_id", "page", "page_id", "fetched_at"]
 PAGES_PER_BLOCK = 64
@@ -25,12 +25,7 @@ PARTS = ["request_id", "page_block"]
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if path_status(spark, path) else None
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -84,8 +79,9 @@ def apply_page_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame,
     stage = f"{out_root}/staging/batch_id={batch_id}"
     copies.write.mode("overwrite").parquet(f"{stage}/copies")
     records.write.mode("overwrite").parquet(f"{stage}/records")
-    _overwrite_blocks(spark.read.parquet(f"{stage}/copies"), f"{out_root}/copies")
+    # Copies go last: a batch counts as applied once they are there, and a replay redoes the rest.
     _overwrite_blocks(spark.read.parquet(f"{stage}/records"), f"{out_root}/records")
+    _overwrite_blocks(spark.read.parquet(f"{stage}/copies"), f"{out_root}/copies")
     _remove_own_folder(spark, stage)
     touched.unpersist()
     newer.unpersist()

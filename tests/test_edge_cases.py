@@ -87,14 +87,24 @@ def test_too_few_distinct_points_is_an_error(spark):
         kmeans_labels(pts, ["x", "y"])
 
 
-def test_fallback_when_every_start_fails(spark, monkeypatch):
-    import numpy as np
+def test_a_failing_start_is_not_passed_over(spark, monkeypatch):
     from pyspark.ml.clustering import KMeans
 
     def failing_fit(self, dataset, params=None):
-        raise RuntimeError("made-up failure of every start")
+        raise RuntimeError("made-up loss of an executor")
 
     monkeypatch.setattr(KMeans, "fit", failing_fit)
+    pts = spark.createDataFrame([(f"p{i}", float(i), float(i * i)) for i in range(20)], "country_code string, x double, y double")
+    with pytest.raises(RuntimeError, match="made-up loss"):
+        kmeans_labels(pts, ["x", "y"])
+
+
+def test_fallback_when_every_start_finds_too_few_centres(spark, monkeypatch):
+    import numpy as np
+    from pyspark.ml.clustering import KMeans
+
+    whole_fit = KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, dataset: whole_fit(self.copy({self.k: 3}), dataset))
     rng = np.random.default_rng(4)
     pts = [(f"p{i}", float(x), float(y)) for i, (x, y) in enumerate(rng.normal(0, 10, (60, 2)))]
     df = spark.createDataFrame(pts, "country_code string, x double, y double")
