@@ -115,6 +115,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         return T.StructType([id_field, *[T.StructField(name, T.LongType()) for name in names]])
 
     named = texts.where("id is not null").mapInArrow(_stretches, longs("name", "stretch", "start", "strings"))
+    named = named.repartition("name")  # serves both windows
     equal, same_name = Window.partitionBy("name", "stretch"), Window.partitionBy("name")
     named = named.withColumn("first", F.min("id").over(equal))
     own = F.when(F.col("id") == F.col("first"), F.col("stretch"))
