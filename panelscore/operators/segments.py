@@ -124,6 +124,7 @@ def kmeans_labels(
     max_iter: int = 300,
 ) -> DataFrame:
     """Best of ``starts`` K-Means fits by within-cluster sum of squares: (entity, cluster)."""
+    from py4j.protocol import Py4JJavaError
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -136,14 +137,20 @@ def kmeans_labels(
         # k-means|| seeding (the scalable form of k-means++) needs far fewer Lloyd iterations
         # than random seeding; each start differs only by its seed.
         km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, initMode="k-means||", featuresCol="_features", predictionCol="_raw")
-        model = km.fit(data)
+        try:
+            model = km.fit(data)
+        except Py4JJavaError as failure:
+            # MLlib runs over its centres when seeding finds fewer than k; any other failure is real.
+            if "ArrayIndexOutOfBoundsException" not in str(failure):
+                raise
+            return None
         sizes = list(model.summary.clusterSizes)
         return model.summary.trainingCost, i, model, sizes, model.summary.numIter
 
     # The starts are independent Spark jobs; submitting them together keeps the cluster busy.
     with ThreadPoolExecutor(max_workers=starts) as pool:
         fits = list(pool.map(fit, range(starts)))
-    full = [f for f in fits if len(f[3]) == k and min(f[3]) > 0]
+    full = [f for f in fits if f is not None and len(f[3]) == k and min(f[3]) > 0]
     if not full:
         # Every random start collapsed (few distinct points): start from fixed quantile rows.
         centers = _quantile_centres(data.select(spec.entity, *point_cols), point_cols, [point_cols[0], spec.entity], k)
