@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscore.operators import panel as panel_ops
+from panelscore.operators.areas import area_dimension
 from panelscore.operators.impute import impute_entity_median
 from panelscore.operators.movers import top_movers
 from panelscore.operators.revisions import align_latest, current_observations, valid_observations
@@ -118,15 +119,30 @@ def known_area_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def area_dimension_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The area dimension: catalogue records flattened, aggregates dropped, first fetch wins.
 
-    Loaded into a stored ``dim_country`` with insert-ignore (only codes it lacks are appended),
-    twice, to show that a rerun keeps existing rows; the stored table is returned.
+    Loaded into a stored ``dim_country``, to which only codes that it lacks are appended; the
+    stored table is returned.
     """
     from panelscore.plans.warehouse import Warehouse
     from panelscore.session import run_folder
 
     wh = Warehouse(spark, run_folder(spark, "warehouse"))
-    for _ in range(2):
-        wh.insert_ignore("dim_country", stored_area_dimension(spark, tables_dir), ["code"])
+    wh.insert_ignore("dim_country", stored_area_dimension(spark, tables_dir), ["code"])
+    return wh.read("dim_country")
+
+
+def catalogue_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The area dimension from landed catalogue responses, the earliest page with an area winning.
+
+    Page copies without usable records go to a quarantine table, for refetching.
+    """
+    from panelscore.plans.warehouse import Warehouse
+    from panelscore.session import run_folder
+
+    pages = read_table(spark, tables_dir, "catalogue_pages")
+    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    wh.replace("page_quarantine", page_ops.catalogue_quarantine(pages))
+    areas = area_dimension(page_ops.catalogue_records(pages), ("fetched_at", "page_id", "position"))
+    wh.insert_ignore("dim_country", areas, ["code"])
     return wh.read("dim_country")
 
 
@@ -365,21 +381,16 @@ def _selections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "dashboard_selections")
 
 
-def _year_range(scored) -> list[int]:
-    """Every year from the panel's first to its latest; years without rows match nothing."""
-    return list(range(scored.first_year, scored.latest_year + 1))
-
-
 def _scored_selection(spark: SparkSession, tables_dir: str):
     scored = stored_scored_panel(spark, tables_dir)
     sel = _selections(spark, tables_dir)
-    return scored.df, sel, selected_rows(scored.df, sel, _year_range(scored))
+    return scored.df, sel, selected_rows(scored.df, sel)
 
 
 def _fact_selection(spark: SparkSession, tables_dir: str):
     sf = stored_score_fact(spark, tables_dir)
     sel = _selections(spark, tables_dir)
-    return sf.fact, sel, selected_rows(sf.fact, sel, _year_range(sf.scored))
+    return sf.fact, sel, selected_rows(sf.fact, sel)
 
 
 def selection_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -430,8 +441,7 @@ def approx_countries_tracked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_yoy_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, sel, rows = _scored_selection(spark, tables_dir)
-    return dashboard.kpi_yoy_change(rows, scored, sel)
+    return dashboard.kpi_yoy_change(stored_scored_panel(spark, tables_dir).df, _selections(spark, tables_dir))
 
 
 def kpi_top_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -520,6 +530,27 @@ def rescore_five_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run(spark, read_table(spark, tables_dir, "panel_facts"), read_table(spark, tables_dir, "area_records"), root)
 
 
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts with newly landed pages folded in, rescored; scores and movers replaced."""
+    from panelscore.plans.incremental import fold_in_pages
+    from panelscore.session import run_folder
+
+    names = ("panel_facts", "series_pages", "indicator_catalog", "area_records")
+    return fold_in_pages(spark, *[read_table(spark, tables_dir, name) for name in names], run_folder(spark, "warehouse"))
+
+
+def saved_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of newly landed observations under the model fitted on the stored panel."""
+    from panelscore.plans.saved_model import save_model, score_with_model
+    from panelscore.session import run_folder
+
+    path = run_folder(spark, "model")
+    save_model(stored_clean_panel(spark, tables_dir), path)
+    catalog = read_table(spark, tables_dir, "indicator_catalog")
+    copies = page_ops.counting_copies(read_table(spark, tables_dir, "series_pages"))
+    return score_with_model(align_latest(page_ops.page_records(copies, catalog), catalog, ["fetched_at", "page_id"]), path)
+
+
 def report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rescore into a fresh warehouse, then recompute every report dataset from its tables."""
     from panelscore.plans.pipelines import refresh_reports
@@ -531,6 +562,7 @@ def report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     sf = stored_score_fact(spark, tables_dir)
     wh.replace("fact_scores", sf.fact)
     wh.replace("most_improved", top_movers(wh.read("fact_scores"), 10, "improvement"))
+    wh.replace("fact_economic", panel_ops.current_versions(read_table(spark, tables_dir, "panel_facts")))
     return refresh_reports(spark, root, read_table(spark, tables_dir, "dashboard_selections"))
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from panelscore.spec import AGGREGATE_REGION_ID, WORLD_CODE
 
 
-def area_dimension(area_records: DataFrame) -> DataFrame:
+def area_dimension(area_records: DataFrame, order: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
     """One row per catalogued area, the earliest fetched record winning; aggregates dropped.
 
     Records whose region id is exactly the aggregate marker are dropped (a NULL region or id is
-    kept), as is the world aggregate. Rows tied on code and fetch time are copies.
+    kept), as is the world aggregate. Rows tied on code and the ``order`` columns are copies.
     """
     kept = area_records.where(
         ~F.col("region.id").eqNullSafe(F.lit(AGGREGATE_REGION_ID)) & ~F.col("area_id").eqNullSafe(F.lit(WORLD_CODE))
@@ -20,7 +20,7 @@ def area_dimension(area_records: DataFrame) -> DataFrame:
     first = kept.groupBy("area_id").agg(
         F.min(
             F.struct(
-                F.col("fetched_at"),
+                *order,
                 F.col("name"),
                 F.col("region.value").alias("region"),
                 F.col("income_level.value").alias("income_level"),

@@ -23,7 +23,7 @@ def drop_all_null_rows(df: DataFrame, features: tuple[str, ...] | list[str]) ->
 
 
 def current_versions(
-    panel_facts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, version_col: str = "loaded_at"
+    panel_facts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, version_col: str = "loaded_at", keep_version: bool = False
 ) -> DataFrame:
     """One row per (entity, period): its row with the greatest load time, NaN read as NULL.
 
@@ -38,7 +38,8 @@ def current_versions(
         e, p, F.struct(F.col(version_col), F.col(n), *[nan_to_null(f).alias(f) for f in feats]).alias("_v")
     )
     latest = rows.groupBy(e, p).agg(F.max("_v").alias("_v"))
-    return latest.select(e, F.col(f"_v.{n}").alias(n), p, *[F.col(f"_v.{f}").alias(f) for f in feats])
+    kept = [*feats, version_col] if keep_version else feats
+    return latest.select(e, F.col(f"_v.{n}").alias(n), p, *[F.col(f"_v.{f}").alias(f) for f in kept])
 
 
 def clean_panel(panel_facts: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -59,7 +60,7 @@ def completeness_of(current: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataF
 
 
 def key_violations(
-    panel_facts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, version_col: str = "loaded_at"
+    panel_facts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, version_col: str = "loaded_at", keep_version: bool = False
 ) -> DataFrame:
     """Entity-periods stored more than once: row count and number of distinct load times."""
     e, p = spec.entity, spec.period

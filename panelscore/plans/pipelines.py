@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelscore.operators.areas import area_dimension
 from panelscore.operators.movers import top_movers
-from panelscore.operators.panel import assert_unique_key, clean_panel, drop_all_null_rows
+from panelscore.operators.panel import assert_unique_key, clean_panel, completeness_of, drop_all_null_rows
 from panelscore.operators.revisions import align_latest
 from panelscore.operators.selection import selected_rows
 from panelscore.plans import charts, dashboard, reports
@@ -22,7 +22,7 @@ from panelscore.spec import DEFAULT_SPEC, FEATURES, FIRST_YEAR, FIVE_FEATURES, L
 KEY = ["country_code", "year"]
 
 
-def _write_scores_and_movers(wh: Warehouse, fact: DataFrame, spec: PanelSpec, replace: bool) -> None:
+def write_scores_and_movers(wh: Warehouse, fact: DataFrame, spec: PanelSpec, replace: bool) -> None:
     assert_unique_key(fact, KEY, "score fact")
     (wh.replace if replace else wh.append)("fact_scores", fact)
     stored = wh.read("fact_scores")
@@ -42,7 +42,7 @@ def full_ingest_and_score(
     """Landed pages and catalogue records to a rebuilt star schema with scores and segments.
 
     Steps: recreate the five tables; quarantine unusable pages; parse every counting page into
-    long observations and align them wide; check the area-year key before any write; load the area
+    stored long observations and align them wide, one row per area and year; load the area
     dimension (first record wins), the year dimension and the raw panel (partitioned by year);
     score on the features that have values, segment the latest year, write scores and movers;
     export the raw panel and scores as CSV. Returns the stored score fact.
@@ -50,9 +50,9 @@ def full_ingest_and_score(
     wh = Warehouse(spark, warehouse_root)
     wh.reset()
     wh.replace("page_quarantine", page_ops.page_quarantine(pages))
-    records = page_ops.page_records(page_ops.counting_copies(pages), catalog)
+    wh.replace("page_records", page_ops.page_records(page_ops.counting_copies(pages), catalog))
+    records = wh.read("page_records")
     panel = drop_all_null_rows(align_latest(records, catalog, ["fetched_at", "page_id"], spec), spec.features)
-    assert_unique_key(panel, KEY, "aligned panel")
     wh.insert_ignore("dim_country", area_dimension(area_records), ["code"])
     wh.append("dim_year", spark.range(FIRST_YEAR, LAST_YEAR + 1).select(F.col("id").cast("int").alias("year")))
     wh.append("fact_economic", panel)
@@ -60,7 +60,7 @@ def full_ingest_and_score(
     wh.export_csv("raw_panel", raw)
     scored = scored_from_clean(raw, wh.read("dim_country"), spec)
     fact = score_fact_from(scored, method, spec).fact
-    _write_scores_and_movers(wh, fact, spec, replace=False)
+    write_scores_and_movers(wh, fact, spec, replace=False)
     wh.export_csv("scores", wh.read("fact_scores"))
     return wh.read("fact_scores")
 
@@ -84,7 +84,7 @@ def rescore_five_features(
     assert_unique_key(clean, KEY, "clean panel")
     scored = scored_from_clean(clean, area_dimension(area_records), spec, FIVE_FEATURES)
     fact = score_fact_from(scored, method, spec).fact
-    _write_scores_and_movers(wh, fact, spec, replace=True)
+    write_scores_and_movers(wh, fact, spec, replace=True)
     wh.export_csv("scores", wh.read("fact_scores"))
     wh.export_csv("most_improved", wh.read("most_improved"))
     return wh.read("fact_scores")
@@ -100,7 +100,8 @@ def refresh_reports(
     """Recompute every report, chart dataset and dashboard measure from the stored tables.
 
     Reads ``fact_scores`` and ``most_improved`` once each, writes each dataset to
-    ``reports/<name>`` and returns one row per dataset with its row count.
+    ``reports/<name>`` and returns one row per dataset with its row count. Completeness is
+    reported where the warehouse also holds the raw panel, ``fact_economic``.
     """
     wh = Warehouse(spark, warehouse_root)
     fact = wh.read("fact_scores").persist()
@@ -108,7 +109,7 @@ def refresh_reports(
     latest = fact.select(F.max(spec.period)).first()[0]
     if latest is None:
         raise ValueError("the score table is empty")
-    rows = selected_rows(fact, selections, None, spec).persist()
+    rows = selected_rows(fact, selections, spec)
     feats = [f for f in FEATURES if f in fact.columns]
     datasets = {
         "latest_ranking": reports.latest_ranking(fact, latest, spec),
@@ -118,7 +119,8 @@ def refresh_reports(
         "top_improvers": reports.top_improvers(movers, spec),
         "bottom_quartile": reports.bottom_quartile(fact, latest, spec),
         "top_by_gdp": reports.top_by_gdp(fact, latest, 30, spec),
-        "completeness_scored": fact.groupBy(spec.period).agg(F.count(F.lit(1)).alias("rows")),
+        "income_summary": reports.income_summary(fact, latest, spec),
+        "segment_feature_profile": reports.segment_feature_profile(fact, latest, feats, spec),
         "score_distribution": charts.score_distribution(spark, fact, latest, 30, spec),
         "segment_means": charts.segment_means(fact, latest, spec),
         "improver_bars": charts.improver_bars(movers, spec),
@@ -137,9 +139,12 @@ def refresh_reports(
         "country_trends": dashboard.country_trends(rows, spec),
         "kpi_global_average": dashboard.kpi_global_average(rows, selections),
         "kpi_countries_tracked": dashboard.kpi_countries_tracked(rows, selections, spec),
-        "kpi_yoy_change": dashboard.kpi_yoy_change(rows, fact, selections, spec),
+        "kpi_yoy_change": dashboard.kpi_yoy_change(fact, selections, spec),
         "kpi_top_country": dashboard.kpi_top_country(rows, selections, spec),
     }
+    if wh.exists("fact_economic"):
+        datasets["completeness"] = completeness_of(wh.read("fact_economic"), spec)
+
     def write(item):
         name, df = item
         path = f"{wh.root}/reports/{name}"
@@ -150,6 +155,8 @@ def refresh_reports(
     # once keeps the cluster busy while each one's small final stages run.
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
         written = list(pool.map(write, datasets.items()))
+    fact.unpersist()
+    movers.unpersist()
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
         for name, path in written

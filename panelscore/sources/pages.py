@@ -72,37 +72,29 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
     )
 
 
-def usable_copies(pages: DataFrame) -> DataFrame:
-    """Page copies whose status is 200 and whose records element is an array."""
-    return pages.where((F.col("http_status") == F.lit(200)) & is_array(records_text(F.col("body"))))
+def counting_copies(pages: DataFrame, record_schema: T.ArrayType = RECORD_SCHEMA) -> DataFrame:
+    """The newest usable copy of each (request, page), parsed: latest landing, then largest page id.
 
-
-def counting_copies(pages: DataFrame) -> DataFrame:
-    """The newest usable copy of each (request, page): latest landing, then largest page id.
-
-    Only page metadata is reduced to pick the winners (map-side first). Bodies are de-duplicated
-    by page id before they are matched to the winners, so repeated landings of one page collapse
-    where they are read rather than meeting in one task.
+    A copy is usable when its status is 200 and its whole body is an array with an array of records
+    second. Bodies are parsed where they are read; only the ``records`` that later steps need are
+    shuffled, and copies of one page collapse before the shuffle.
     """
-    usable = usable_copies(pages)
-    winners = usable.groupBy("request_id", "page").agg(
-        F.max(F.struct("fetched_at", "page_id")).getField("page_id").alias("page_id")
+    body = F.col("body")
+    usable = pages.where((F.col("http_status") == F.lit(200)) & is_array(body) & is_array(records_text(body)))
+    parsed = usable.select(
+        "request_id", "page", F.struct("fetched_at", "page_id", F.from_json(records_text(body), record_schema).alias("records")).alias("_copy")
     )
-    return usable.dropDuplicates(["page_id"]).join(winners.select("page_id"), "page_id", "left_semi")
+    return parsed.groupBy("request_id", "page").agg(F.max("_copy").alias("_copy")).select("request_id", "page", "_copy.*")
 
 
-def page_records(pages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Valid records of the given page copies, with the catalogue's indicator column name.
+def page_records(copies: DataFrame, catalog: DataFrame, carried: tuple[str, ...] = ("page_id", "fetched_at")) -> DataFrame:
+    """Valid records of parsed page copies, with the catalogue's indicator column name.
 
     Records need a known indicator code, a non-empty area code and a non-NULL value; zero stays.
-    Carries page_id and fetched_at of the copy each record came from.
+    The ``carried`` columns tell which copy each record came from.
     """
-    parsed = pages.select(
-        "page_id", "fetched_at", F.explode(F.from_json(records_text(F.col("body")), RECORD_SCHEMA)).alias("r")
-    )
-    records = parsed.select(
-        "page_id",
-        "fetched_at",
+    records = copies.select(*carried, F.explode("records").alias("r")).select(
+        *carried,
         F.col("r.indicator.id").alias("api_code"),
         F.col("r.countryiso3code").alias("country_code"),
         F.col("r.country.value").alias("country_name"),
@@ -141,13 +133,21 @@ def ingest_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def catalogue_records(pages: DataFrame) -> DataFrame:
-    """Area records from landed catalogue responses (same envelope), one row per record."""
-    usable = usable_copies(pages)
-    parsed = usable.select("fetched_at", F.explode(F.from_json(records_text(F.col("body")), AREA_RECORD_SCHEMA)).alias("r"))
-    return parsed.select(
+    """Area records of every counting catalogue page, with their place: landing time, page id, position."""
+    copies = counting_copies(pages, AREA_RECORD_SCHEMA)
+    return copies.select("fetched_at", "page_id", F.posexplode("records").alias("position", "r")).select(
         F.col("r.id").alias("area_id"),
         F.col("r.name").alias("name"),
         F.col("r.region").alias("region"),
         F.col("r.incomeLevel").alias("income_level"),
         "fetched_at",
-    )
+        "page_id",
+        "position",
+    ).where(F.col("area_id").isNotNull())
+
+
+def catalogue_quarantine(pages: DataFrame) -> DataFrame:
+    """One row per catalogue page copy without usable records, with the reason."""
+    missing = F.when(~is_array(records_text(F.col("body"))), F.lit("no_records"))
+    reason = F.coalesce(quarantine_reason(F.col("http_status"), F.col("body")), missing)
+    return pages.select("page_id", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()

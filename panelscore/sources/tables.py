@@ -54,6 +54,16 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("body", T.StringType()),
         ]
     ),
+    "catalogue_pages": T.StructType(
+        [
+            T.StructField("page_id", T.LongType()),
+            T.StructField("request_id", T.LongType()),
+            T.StructField("page", T.IntegerType()),
+            T.StructField("fetched_at", T.TimestampType()),
+            T.StructField("http_status", T.IntegerType()),
+            T.StructField("body", T.StringType()),
+        ]
+    ),
     "indicator_catalog": T.StructType(
         [
             T.StructField("indicator", T.StringType()),

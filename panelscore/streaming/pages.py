@@ -49,7 +49,7 @@ def apply_page_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame,
     quarantined = page_ops.page_quarantine(batch).withColumn("batch_id", F.lit(batch_id))
     write_batch(quarantined, f"{out_root}/quarantine")
 
-    counting = _block(page_ops.counting_copies(batch).select(*COPY_COLS))
+    counting = _block(page_ops.counting_copies(batch))
     stored = _read_or_none(spark, f"{out_root}/copies")
     if stored is not None:
         prior = stored.select("request_id", "page", F.struct("fetched_at", "page_id").alias("_old"))
@@ -62,10 +62,8 @@ def apply_page_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame,
         batch.unpersist()
         return
 
-    new_records = page_ops.page_records(batch.join(newer.select("page_id"), "page_id", "left_semi"), catalog).join(
-        newer.select("page_id", "request_id", "page", "page_block"), "page_id"
-    )
-    copies = newer
+    new_records = page_ops.page_records(newer, catalog, (*COPY_COLS, "page_block"))
+    copies = newer.drop("records")
     records = new_records
     if stored is not None:
         replaced = newer.select("request_id", "page")

@@ -74,10 +74,7 @@ def test_no_prior_year_gives_null_change(spark):
         "country_code string, country_name string, region string, year int, score double",
     )
     sel = spark.createDataFrame([(1, [2013], None, None, None), (2, None, None, None, None)], TABLE_SCHEMAS["dashboard_selections"])
-    from panelscore.operators.selection import selected_rows
-
-    rows = selected_rows(fact, sel, [2013, 2014, 2015])
-    got = {r.selection_id: (r.year, r.yoy_change) for r in dashboard.kpi_yoy_change(rows, fact, sel).collect()}
+    got = {r.selection_id: (r.year, r.yoy_change) for r in dashboard.kpi_yoy_change(fact, sel).collect()}
     assert got == {1: (2013, None), 2: (2015, None)}
 
 

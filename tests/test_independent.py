@@ -163,7 +163,7 @@ def test_dashboard_cards_brute_force(spark, tables_dir, scored, scored_pd):
     data = picked.merge(scored_pd, on=["country_code", "year"])
     avg = {r.selection_id: r.value for r in dashboard.kpi_global_average(rows, sel).collect()}
     top = {r.selection_id: r.country_name for r in dashboard.kpi_top_country(rows, sel).collect()}
-    yoy = {r.selection_id: (r.year, r.yoy_change) for r in dashboard.kpi_yoy_change(rows, scored.df, sel).collect()}
+    yoy = {r.selection_id: (r.year, r.yoy_change) for r in dashboard.kpi_yoy_change(scored.df, sel).collect()}
     selections = {r.selection_id: r for r in sel.collect()}
     for sid in selections:
         part = data[data["selection_id"] == sid]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelscore import jobs
 from panelscore.operators.ranking import global_rank
 from panelscore.operators.selection import selected_rows
+from panelscore.plans.dashboard import kpi_yoy_change
 from panelscore.plans.flows import stored_scored_panel
 from panelscore.sources import read_table
 
@@ -42,8 +43,9 @@ def test_rank_table_is_broadcast(spark, tables_dir):
     assert "BroadcastHashJoin [_c#" in text
 
 
-def test_selection_join_is_broadcast_on_year(spark, tables_dir):
-    scored = stored_scored_panel(spark, tables_dir)
-    rows = selected_rows(scored.df, read_table(spark, tables_dir, "dashboard_selections"), list(range(2013, 2023)))
-    text = plan_text(rows)
-    assert "BroadcastHashJoin [year" in text
+def test_selections_match_rows_without_a_join(spark, tables_dir):
+    fact = read_table(spark, tables_dir, "panel_facts").selectExpr("*", "'R' AS region", "50.0D AS score")
+    selections = read_table(spark, tables_dir, "dashboard_selections")
+    assert "Join" not in plan_text(selected_rows(fact, selections))
+    by_year = [line for line in plan_text(kpi_yoy_change(fact, selections)).splitlines() if "Join [year" in line]
+    assert by_year == []
