@@ -6,7 +6,9 @@ shingle that only one of two sets holds changes one word at most, so the number
 (the Hamming distance over words) never exceeds the symmetric difference. Sets of ``a`` and ``b``
 shingles at similarity s differ in at most (1 - s) / (1 + s) * (a + b) shingles; a band's sketches
 have one word more than that, hence two similar sets agree in at least one word, and joining on
-(band, word number, word) finds them. Found pairs are checked against the full shingle sets.
+(band, word number, word) finds them. Words without shingles agree too, but would join unrelated
+sets; a set that may agree with a similar one in such words only is also joined by its smallest
+shingles: one more than a similar set can lack. Found pairs are checked against the full shingle sets.
 """
 
 from __future__ import annotations
@@ -37,8 +39,8 @@ def sketch_words(band: int, percent: int) -> int:
 
 
 def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys of one set of distinct shingle hashes; similar sets share at least one."""
-    size, keys = len(shingles), []
+    """Join keys of one sorted set of distinct shingle hashes; similar sets share at least one."""
+    size, keys, by_shingle = len(shingles), [], False
     if not size:
         return np.zeros(0, dtype=np.int64)
     for band in sorted({size.bit_length() - 1, (size * 100 // percent).bit_length() - 1}):
@@ -48,10 +50,18 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         slot = (own & np.uint64(0xFFFFFFFF)).astype(np.int64) % count
         words = np.zeros(count, dtype=np.uint64)
         np.bitwise_xor.at(words, slot, own)
-        kept = np.bincount(slot, minlength=count) >= (2 if band >= WIDEST_BAND else 1)
+        filled = np.bincount(slot, minlength=count)
+        kept = filled >= (2 if band >= WIDEST_BAND else 1)
+        if band < WIDEST_BAND:
+            other = min(size * 100 // percent, 2 ** (band + 1) - 1)
+            differing = (100 - percent) * (size + other) // (100 + percent)
+            by_shingle |= np.count_nonzero(filled) <= differing
         named = mixed(words + mixed(np.full(1, band, dtype=np.uint64)))
         named = mixed(named + np.arange(count, dtype=np.uint64))
         keys.append(named[kept])
+    if by_shingle:
+        smallest = shingles[: size * (100 - percent) // 100 + 1]
+        keys.append(mixed(smallest + mixed(np.full(1, 64, dtype=np.uint64))))
     return np.concatenate(keys).view(np.int64)
 
 

@@ -71,6 +71,19 @@ def test_near_duplicates_equal_brute_force(documents):
     assert sorted(k for k in kept if k is not None) == sorted(i for i, g in group.items() if i == g)
 
 
+def test_short_texts_with_a_word_added_are_linked(spark):
+    rng = random.Random(11)
+    rows = []
+    for pair in range(1500):
+        words = [f"w{pair}x{k}" for k in range(rng.randint(8, 13))]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join([*words, "more"]))]
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for (first, a), (second, b) in zip(rows[::2], rows[1::2]):
+        one, two = _shingles(a), _shingles(b)
+        similar = 100 * len(one & two) >= 80 * len(one | two)
+        assert (got[first], got[second]) == (first, first if similar else second)
+
+
 def test_shingle_hashes_match_word_runs():
     texts = _texts()
     assert [len(s) for _, s in distinct_shingles(pa.array(texts), 5)] == [len(_shingles(t)) for t in texts]
