@@ -29,12 +29,12 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never text of the page.
-SILENT_TAGS = "script|style|title|noscript|template|textarea|svg|math|iframe|object|select"
+SILENT_TAGS = "script|style|title|noscript|template|textarea|svg|iframe|object|select"
 #: A new element of the key ends an open one of the value.
 IMPLIED_ENDS = {"p": "p", "li": "li", "dt": "dd", "dd": "dt", "td": "td", "tr": "tr", "option": "option"}
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT_TAGS})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<",
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:[^'\">]|\"[^\"]*\"|'[^']*')*/>|<({SILENT_TAGS})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMED = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)

@@ -21,12 +21,12 @@ def test_field_labels_unseen_pages():
 
 def test_extraction_of_odd_pages(spark):
     page = (
-        '<nav><ul><li><a href="/">Home page</a></li></ul></nav><article><h1>Bread &amp; butter</h1><p>First  line<br>goes\n on.'
-        "<p><b>Second &lt;one&gt;.</article><script>var t='</p>'</script><footer>&copy; Someone</footer>"
+        '<svg class="icon" viewBox="0 0 1 1"/><math/><nav><ul><li><a href="/">Home page</a></li></ul></nav><article><h1>Bread &amp; butter</h1><p>First  line<br>goes\n on.'
+        "<p><b>Second &lt;one&gt;.</b><p>Here <svg><text>icon</text></svg><math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</article><script>var t='</p>'</script><footer>&copy; Someone</footer>"
     )
     rows = spark.createDataFrame([(1, page, "old"), (2, None, None), (3, "", ""), (4, "<", "x")], "page_id int, html string, text string")
     got = {r.page_id: (r.text, r.n_chars) for r in extract_pages(rows).collect()}
-    text = "Bread & butter\nFirst line goes on.\nSecond <one>."
+    text = "Bread & butter\nFirst line goes on.\nSecond <one>.\nHere x=2 holds."
     assert got[1] == (text, len(text)) and got[2] == ("", 0) and got[3] == ("", 0)
 
 
