@@ -29,8 +29,11 @@ WINDOW = 8
 STRONG, WEAK = 3, 2
 QUOTES = "\"“”„«»"
 
-_LIMIT = 0x2100
-_SMALL = np.array([min(ord(chr(i).lower()[0]), _LIMIT) if chr(i).isalpha() else 0 for i in range(_LIMIT)] + [_LIMIT], dtype=np.int32)
+#: All letters of Unicode stand before this code point.
+_LIMIT = 0x40000
+_SMALL = np.array([ord(chr(i).lower()[0]) if chr(i).isalpha() else 0 for i in range(_LIMIT)] + [0], dtype=np.int32)
+#: Letters from here on are looked up in a sorted list of those that terms have.
+_TABLE_END = 0x2100
 _END = "$"
 
 
@@ -108,18 +111,30 @@ class TermAutomaton:
             rows.append(row)
         self.table = np.array(rows, dtype=np.int32)
         self.verdict = np.array([max((self._rank(*item) for item in state), default=0) for state in states], dtype=np.int8)
-        self.symbol = np.zeros(_LIMIT + 1, dtype=np.int32)
+        self.symbol = np.zeros(_TABLE_END + 1, dtype=np.int32)
+        far = [(ord(letter), k) for letter, k in self.letters.items() if ord(letter) >= _TABLE_END]
+        self.far = np.array(sorted(far), dtype=np.int32).reshape(-1, 2)
         for letter, k in self.letters.items():
-            self.symbol[min(ord(letter), _LIMIT)] = k
+            if ord(letter) < _TABLE_END:
+                self.symbol[ord(letter)] = k
 
     def _rank(self, trie: int, node: int, left: int) -> int:
         grade = -node if node < 0 else self._tries[trie]["ends"].get(node, ("", 0))[1]
         return grade if left == trie else min(grade, 1)
 
+    def _symbols(self, codes: np.ndarray) -> np.ndarray:
+        """Numbers of the letters; 0 for those that no term has."""
+        symbols = self.symbol[np.minimum(codes, _TABLE_END)]
+        if len(self.far):
+            beyond = np.flatnonzero(codes >= _TABLE_END)
+            at = np.minimum(np.searchsorted(self.far[:, 0], codes[beyond]), len(self.far) - 1)
+            symbols[beyond] = np.where(self.far[at, 0] == codes[beyond], self.far[at, 1], 0)
+        return symbols
+
     def match(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The verdict on each word of lower-case letter codes."""
         out = np.zeros(len(starts), dtype=np.int8)
-        symbols = self.symbol[codes]
+        symbols = self._symbols(codes)
         alive, state, step = np.arange(len(starts)), np.ones(len(starts), dtype=np.int32), 0
         while len(alive):
             state = self.table[state, symbols[starts[alive] + step]]
@@ -138,7 +153,8 @@ def letter_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     first = padded[lead]
     second, third = padded[lead + 1] & 0x3F, padded[lead + 2] & 0x3F
     points = np.where(first < 0x80, first, np.where(first < 0xE0, (first & 0x1F) << 6 | second, (first & 0x0F) << 12 | second << 6 | third))
-    points[first >= 0xF0] = 0x1F600
+    long = np.flatnonzero(first >= 0xF0)
+    points[long] = (first[long] & 0x07) << 18 | second[long] << 12 | third[long] << 6 | padded[lead[long] + 3] & 0x3F
     codes = _SMALL[np.minimum(points, _LIMIT)]
     return codes, points, np.searchsorted(lead, offsets)
 

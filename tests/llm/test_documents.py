@@ -16,7 +16,7 @@ from panelscore.llm.quality import fit_quality, quality_score
 from panelscore.llm.repeats import remove_repeats
 from panelscore.llm.sharding import _hypergeometric, communication_row, shuffle_into_shards
 from panelscore.llm.text_arrays import distinct_shingles
-from panelscore.llm.toxicity import STRONG, TermAutomaton, fit_toxicity, toxicity_score
+from panelscore.llm.toxicity import PRIOR, STRONG, TermAutomaton, ToxicityModel, fit_toxicity, toxicity_score
 
 SCHEMA = "doc_id long, text string, source string, size long, id string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -155,12 +155,16 @@ def test_passage_distance_ignores_the_surroundings():
 def test_automaton_accepts_one_error_in_long_terms():
     automaton = TermAutomaton({"idiot$": STRONG, "bad$": STRONG, "stupid": STRONG})
     words = ["idiot", "idot", "idioot", "idxot", "idiots", "idiotic", "bad", "bed", "stupidity", "stupd", "stxpxd", "fine"]
-    from panelscore.llm.toxicity import ToxicityModel, PRIOR
-
     counts = ToxicityModel(automaton, frozenset(), PRIOR).counts(pa.array(words))
     assert [int(c[1] > 0) + 2 * int(c[3] > 0) for c in counts] == [1, 2, 2, 2, 2, 0, 1, 0, 1, 2, 0, 0]
 
 
+def test_terms_of_all_scripts_are_told_apart():
+    model = ToxicityModel(TermAutomaton({"笨蛋$": STRONG, "바보$": STRONG, "𠮷𠮟$": STRONG, "idiot$": STRONG}), frozenset(), PRIOR)
+    texts = ["笨蛋", "你好", "好,笨蛋。", "바보", "안녕", "𠮷𠮟", "𠮟𠮷", "idiot😀😀", "😀idiot", "😀😀"]
+    assert [c[1] > 0 for c in model.counts(pa.array(texts))] == [True, False, True, True, False, True, False, True, True, False]
+
+
 def test_classifiers_on_held_out_labels(spark, tables_dir):
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
