@@ -1,7 +1,7 @@
 """Allow or block pages by their URL: host rules first, else the words that a host name is made of.
 
-Host names run words together. A unigram model, counted on the words of hosts and page titles,
-splits them again by Viterbi; a multinomial naive Bayes model, fitted on names of unwanted and of
+Host names run words together. A unigram model, counted on the words of page titles, splits
+them again by Viterbi; a multinomial naive Bayes model, fitted on names of unwanted and of
 ordinary sites, then judges the words of host and path.
 """
 
@@ -102,11 +102,16 @@ class NameModel:
         return self.start + sum(self.weight.get(w, 0.0) for w in words) > 0
 
 
-def name_words(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> dict[str, int]:
-    """Counts of the words in hosts and titles of all pages, without those rarer than ``RAREST``."""
+def _title_words(url_column: str, html_column: str) -> Column:
+    """Words of a page's title except the names in its own host, which may be words run together."""
     title = F.regexp_extract(F.col(html_column), r"(?is)<title[^>]*>([^<]*)", 1)
-    names = F.concat_ws(" ", url_parts(F.col(url_column))[0], title)
-    words = pages.select(F.explode(F.split(F.lower(names), r"[^\p{L}]+")).alias("word")).where("word <> ''")
+    words, names = (F.split(F.lower(text), r"[^\p{L}]+") for text in (title, url_parts(F.col(url_column))[0]))
+    return F.filter(words, lambda word: (word != "") & ~F.array_contains(names, word))
+
+
+def name_words(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> dict[str, int]:
+    """Counts of the words in the titles of all pages, without those rarer than ``RAREST``."""
+    words = pages.select(F.explode(_title_words(url_column, html_column)).alias("word"))
     counts = words.groupBy("word").count()
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     rows = counts.where((F.col("count") >= F.lit(max(2.0, RAREST * total))) & (F.length("word") <= LONGEST_WORD)).collect()

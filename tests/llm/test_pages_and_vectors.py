@@ -43,6 +43,13 @@ def test_longest_rule_wins(spark):
     assert got[6] == ("casinobets.org", "/win", None, "block")
 
 
+def test_joined_host_names_with_many_pages_are_split(spark):
+    rows = [(f"https://{name}.org/{k}", f"<title>Plain words - {name}</title>") for name in ("casinobets", "dailynews") for k in range(40)]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    verdicts = {(r.host, r.verdict) for r in judge_urls(pages, []).collect()}
+    assert verdicts == {("casinobets.org", "block"), ("dailynews.org", "allow")}
+
+
 def test_names_split_into_words():
     model = NameModel({"the": 50, "daily": 9})
     assert model.split("thedailynews") == ["the", "daily", "news"]
