@@ -1,30 +1,33 @@
 """Allow or block pages by their URL: host rules first, else the words that a host name is made of.
 
 Host names run words together. A unigram model, counted on the words of page titles, splits
-them again by Viterbi; a multinomial naive Bayes model, fitted on names of unwanted and of
-ordinary sites, then judges the words of host and path.
+them again by Viterbi. Known names of unwanted sites mark the first hosts; a multinomial naive Bayes
+model, fitted on the names and titles of those and of all other hosts, then judges the words of host
+and path.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 import re
 import string
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Names that unwanted sites (gambling, pills, adult content, advertising, scams) are made of, to train on.
+#: Names that unwanted sites (gambling, pills, adult content, advertising, scams) are made of, to mark hosts by.
 UNWANTED = """
 casino win online casino poker jackpot slots free spins roulette bets free bets sport betting bet bonus lotto winner
 cheap pills pharmacy viagra cialis meds discount pills weight loss diet pills adult sex xxx porn cams dating escort
 ads track ads tracker ad server click banner popup traffic promo affiliate clicks payday loans fast cash get rich quick
 crypto profit replica watches cracked warez torrent keygen
 """
-#: Names that ordinary sites are made of, to train on.
+#: Names that ordinary sites are made of, to mark hosts by.
 ORDINARY = """
 news daily times post weather blog journal magazine city library school university college museum science research
 history garden recipes kitchen cooking travel guide health clinic hospital music film books review photo art design
@@ -36,6 +39,10 @@ RAREST = 1e-6
 LONGEST_WORD = 24
 #: Count added to every word of either kind of name.
 SMOOTHING = 0.2
+#: Chance that any word without a meaning gets a weight of its own from the hosts that have it.
+CHANCE = 0.01
+#: No word on fewer hosts than this is worth looking at.
+LEAST_HOSTS = 3
 _TOKEN = re.compile(r"[^\W\d_]+")
 
 
@@ -96,10 +103,28 @@ class NameModel:
             end = back[end]
         return words[::-1]
 
+    def words(self, text: str) -> list[str]:
+        """The words that the names in lower-case ``text`` are made of."""
+        return [w for name in _TOKEN.findall(text) for w in self.split(name)]
+
+    def fitted(self, hosts: dict[str, tuple[int, int]]) -> NameModel:
+        """The model with new weights for words that have (other, unwanted) hosts in too uneven a mix for chance."""
+        other, unwanted = (sum(counts) for counts in zip((0, 0), *hosts.values()))
+        out = copy.copy(self)
+        if not other or not unwanted:
+            return out
+        usual = unwanted / (other + unwanted)
+        learned = {}
+        for word, (good, bad) in hosts.items():
+            surprise = sum(n * math.log(n / (good + bad) / share) for n, share in ((good, 1 - usual), (bad, usual)) if n)
+            if surprise > math.log(len(hosts) / CHANCE):
+                learned[word] = math.log((bad + usual) / (good + 1 - usual) * other / unwanted)
+        out.weight = self.weight | learned
+        return out
+
     def blocks(self, host: str, path: str) -> bool:
         """Whether the words of host and path are likelier those of an unwanted site."""
-        words = [w for name in _TOKEN.findall(host.lower() + " " + path.lower()) for w in self.split(name)]
-        return self.start + sum(self.weight.get(w, 0.0) for w in words) > 0
+        return self.start + sum(self.weight.get(w, 0.0) for w in self.words(f"{host} {path}".lower())) > 0
 
 
 def _title_words(url_column: str, html_column: str) -> Column:
@@ -118,13 +143,44 @@ def name_words(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     return {r["word"]: r["count"] for r in rows}
 
 
+def fit_names(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> NameModel:
+    """Learn the words of unwanted sites from all pages, starting from hosts with known names.
+
+    A word counts once per host, so a site's evidence does not grow with its pages.
+    """
+    first = NameModel(name_words(pages, url_column, html_column))
+    sent = pages.sparkSession.sparkContext.broadcast(first)
+
+    def host_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sent.value
+        for batch in batches:
+            kinds: dict[str, int] = {}
+            found = set()
+            for host, path, title in zip(*(column.to_pylist() for column in batch.columns)):
+                if host not in kinds:
+                    kinds[host] = int(model.blocks(host, ""))
+                    found.update((host, w, kinds[host]) for w in model.words(host.lower()) if w in model.cost)
+                found.update((host, w, kinds[host]) for w in (*model.words(path.lower()), *(title or ())) if w in model.cost)
+            columns = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.string(), pa.int32()))], names=["host", "word", "unwanted"]
+            )
+
+    host, path = url_parts(F.col(url_column))
+    named = pages.select(host.alias("host"), path.alias("path"), _title_words(url_column, html_column).alias("title")).where("host <> ''")
+    seen = named.mapInArrow(host_words, "host string, word string, unwanted int").distinct()
+    counts = seen.groupBy("word").agg(F.count("*").alias("hosts"), F.sum("unwanted").alias("unwanted"))
+    rows = counts.where(F.col("hosts") >= LEAST_HOSTS).collect()
+    return first.fitted({r["word"]: (r["hosts"] - r["unwanted"], r["unwanted"]) for r in rows})
+
+
 def judge_urls(pages: DataFrame, rules: list[Rule], url_column: str = "url", html_column: str = "html") -> DataFrame:
     """All ``pages`` with columns ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``).
 
     Of the rules that fit a URL the longest decides. Other URLs are judged by their words; one
     without words is allowed. Columns of the input with those names are replaced.
     """
-    sent = pages.sparkSession.sparkContext.broadcast(NameModel(name_words(pages, url_column, html_column)))
+    sent = pages.sparkSession.sparkContext.broadcast(fit_names(pages, url_column, html_column))
 
     @F.arrow_udf("string")
     def by_words(host: pa.Array, path: pa.Array) -> pa.Array:

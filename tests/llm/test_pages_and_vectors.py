@@ -50,6 +50,14 @@ def test_joined_host_names_with_many_pages_are_split(spark):
     assert verdicts == {("casinobets.org", "block"), ("dailynews.org", "allow")}
 
 
+def test_words_of_unwanted_sites_are_learned_from_titles(spark):
+    rows = [(f"https://casino-bets{k}.org/", "<title>Bingo and gambling for all</title>") for k in range(15)]
+    rows += [(f"https://garden-news{k}.org/", "<title>Tulips and roses for all</title>") for k in range(40)]
+    rows += [("https://bingo-gambling.org/", "<title>Welcome</title>"), ("https://tulips-roses.org/", "<title>Welcome</title>")]
+    got = {r.host: r.verdict for r in judge_urls(spark.createDataFrame(rows, "url string, html string"), []).collect()}
+    assert (got["bingo-gambling.org"], got["tulips-roses.org"], got["garden-news3.org"]) == ("block", "allow", "allow")
+
+
 def test_names_split_into_words():
     model = NameModel({"the": 50, "daily": 9})
     assert model.split("thedailynews") == ["the", "daily", "news"]
