@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelscore.llm.alignment import align_tokens, link_counts, rate_links
 from panelscore.llm.decontamination import find_leaks
 from panelscore.llm.extraction import extract_pages
 from panelscore.llm.mixing import mixing_plan
 from panelscore.llm.near_duplicates import near_duplicate_groups
 from panelscore.llm.neighbours import nearest_vectors
 from panelscore.llm.quality import fit_quality, quality_score
+from panelscore.llm.records import read_token_records, write_token_records
 from panelscore.llm.repeats import remove_repeats
 from panelscore.llm.sharding import shuffle_into_shards
+from panelscore.llm.stored import Workspace
+from panelscore.llm.tokenizing import tokenizer_file
 from panelscore.llm.toxicity import fit_toxicity, toxicity_score
 from panelscore.llm.url_filter import Rule, judge_urls
+from panelscore.session import run_folder
 from panelscore.sources import read_table
 
 
@@ -103,3 +108,25 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeats(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"
     )
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how a byte-level and a piece tokenizer cut its text, and how usual the links of their tokens are."""
+    aligned = align_tokens(
+        read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = Workspace(spark, "alignment").store(aligned.withColumn("groups_sha256", digest).drop("groups"), "texts")
+    rated = rate_links(link_counts(aligned))("links", "times").alias("rated")
+    return aligned.select("id", "n_a", "n_b", "groups_sha256", rated).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", F.col("rated.n_links").alias("n_groups"), "rated.*", "groups_sha256"
+    )
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the place, number and checksum of its token ids, read back from binary record files."""
+    path = run_folder(spark, "token-records")
+    write_token_records(read_table(spark, tables_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return read_token_records(spark, path).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
+    )
