@@ -2,8 +2,8 @@
 
 Both tokenizers encode a text in full. Their tokens are cut into windows where both end at one byte
 and both go on with a token marked by a blank, which mostly leaves single words. A window is a pair
-of id tuples; each distinct one is checked to spell the same bytes on both sides, aligned once and
-remembered. Inside a window, every byte at which tokens of both sides end closes a group; the two
+of id tuples; each distinct pair gets a number when it is first seen, is checked to spell the same
+bytes on both sides, aligned once and remembered by that number. Inside a window, every byte at which tokens of both sides end closes a group; the two
 tokens that end there are linked.
 """
 
@@ -23,18 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelscore.llm.tokenizing import PartEncoder, library_tokenizer, lone_parts, text_slices
+from panelscore.llm.tokenizing import PartTable, encode_all, library_tokenizer, text_slices
 
-#: Distinct windows whose alignment is remembered.
-REMEMBERED = 200_000
 #: A link is kept as one number: the first tokenizer's id times this, plus the second one's id.
 ID_RANGE = 1 << 24
 
-#: The ids of both tokenizers in one window.
-WindowIds = tuple[tuple[int, ...], tuple[int, ...]]
-#: What a window spells (None if the tokens differ in bytes), its groups as text, its links.
-Window = tuple[bytes | None, str, tuple[int, ...]]
-
 
 def byte_level_letters() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for.
@@ -61,66 +54,81 @@ class TokenizerPair:
         second = sentencepiece.SentencePieceProcessor(model_proto=model)
         letters = byte_level_letters()
         vocabulary = json.loads(definition)["model"]["vocab"]
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        self._a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
-            self.a_bytes[number] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-        self.b_bytes = [_piece_bytes(second.id_to_piece(k)) for k in range(second.get_piece_size())]
-        self._first = PartEncoder(
-            lambda parts: [e.ids for e in first.encode_batch_fast([" " + p for p in parts], add_special_tokens=False)]
-        )
-        self._second = PartEncoder(lambda parts: second.encode(parts, num_threads=1))
+            self._a_bytes[number] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+        self._b_bytes = [_piece_bytes(second.id_to_piece(k)) for k in range(second.get_piece_size())]
+        self._a_length, self._b_length = (np.array([len(t) for t in own]) for own in (self._a_bytes, self._b_bytes))
         #: The digits of every id, followed by each of the marks that can come after it in a group.
-        self._digits = [f"{k}{mark}" for mark in ",|;" for k in range(max(len(self.a_bytes), len(self.b_bytes)))]
-        self._a_length, self._b_length = (np.array([len(t) for t in own]) for own in (self.a_bytes, self.b_bytes))
-        self._windows: dict[WindowIds, Window] = {}
-
-    def _align_windows(self, windows: list[WindowIds]) -> None:
-        """Align windows not seen before, all at once: their tokens are laid out as one long run of bytes."""
-        a, b = (np.fromiter(chain.from_iterable(own), dtype=np.int64) for own in zip(*windows))
+        self._marked = max(len(self._a_bytes), len(self._b_bytes))
+        self._digits = [b"%d%c" % (k, mark) for mark in b",|;" for k in range(self._marked)]
+        self._encode_a = lambda parts: encode_all(first, [" " + part for part in parts])
+        self._encode_b = lambda parts: second.encode(parts, num_threads=1)
+        self._forget()
+        self._windows = PartTable(self._add_windows, self._forget)
+
+    def _forget(self) -> None:
+        """Start without known windows: their groups as text, tokens of A and B, and links."""
+        self._groups: list[bytes] = []
+        self._counts = np.zeros((0, 2), dtype=np.int64)
+        self._links = np.zeros(0, dtype=np.int64)
+        self._link_ends = np.zeros(1, dtype=np.int64)
+
+    def _add_windows(self, parts: list[str]) -> range:
+        """Align the windows of new parts, and return their numbers."""
+        known = len(self._groups)
+        self._align([" " + part for part in parts], self._encode_a(parts), self._encode_b(parts))
+        return range(known, len(self._groups))
+
+    def _align(self, parts: list[str], a_ids: list[list[int]], b_ids: list[list[int]]) -> None:
+        """Align windows all at once: their tokens are laid out as one long run of bytes."""
+        a, b = (np.fromiter(chain.from_iterable(own), dtype=np.int64) for own in (a_ids, b_ids))
+        counts = np.stack([np.fromiter(map(len, own), dtype=np.int64) for own in (a_ids, b_ids)], axis=1)
         a_end, b_end = np.cumsum(self._a_length[a]), np.cumsum(self._b_length[b])
-        a_last, b_last = (np.cumsum(np.fromiter(map(len, own), dtype=np.int64)) - 1 for own in zip(*windows))
-        spelled = b"".join(map(self.a_bytes.__getitem__, a.tolist()))
-        if not np.array_equal(a_end[a_last], b_end[b_last]) or spelled != b"".join(map(self.b_bytes.__getitem__, b.tolist())):
-            if len(windows) == 1:
-                self._windows[windows[0]] = None, "", ()
-            else:
-                for half in (windows[: len(windows) // 2], windows[len(windows) // 2 :]):
-                    self._align_windows(half)
+        a_last, b_last = np.cumsum(counts, axis=0).T - 1
+        spelled = "".join(parts).encode()
+        same = counts.all() and np.array_equal(a_end[a_last], b_end[b_last])
+        same = same and b"".join(map(self._a_bytes.__getitem__, a)) == spelled == b"".join(map(self._b_bytes.__getitem__, b))
+        if not same and len(parts) > 1:
+            half = len(parts) // 2
+            self._align(parts[:half], a_ids[:half], b_ids[:half])
+            self._align(parts[half:], a_ids[half:], b_ids[half:])
+            return
+        if not same:
+            self._groups.append(b"")
+            self._counts = np.concatenate([self._counts, [[0, 0]]])
+            self._link_ends = np.append(self._link_ends, self._link_ends[-1])
             return
         shared = np.intersect1d(a_end, b_end, assume_unique=True)
         a_closes, b_closes = np.searchsorted(a_end, shared), np.searchsorted(b_end, shared)
-        links = (a[a_closes] * ID_RANGE + b[b_closes]).tolist()
         a_mark, b_mark = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
         a_mark[a_closes], b_mark[b_closes] = 1, 2
         group = np.concatenate([2 * np.searchsorted(shared, a_end), 2 * np.searchsorted(shared, b_end) + 1])
-        written = np.concatenate([a + a_mark * (len(self._digits) // 3), b + b_mark * (len(self._digits) // 3)])
-        digits = [self._digits[k] for k in written[np.argsort(group, kind="stable")].tolist()]
-        end = a_end[a_last]
-        bounds = zip(windows, end.tolist(), (a_last + b_last + 2).tolist(), (np.searchsorted(shared, end) + 1).tolist())
-        byte = token = link = 0
-        for ids, next_byte, next_token, next_link in bounds:
-            own = spelled[byte:next_byte], "".join(digits[token:next_token]), tuple(links[link:next_link])
-            self._windows[ids] = own
-            byte, token, link = next_byte, next_token, next_link
-
-    def align_texts(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, list[int]]]:
-        """(A tokens, B tokens, groups, links) of each text; zeros where the tokens do not spell the text."""
-        given = [text or "" for text in texts]
-        parts = lone_parts(given)
-        windows = [list(zip(a, b)) for a, b in zip(self._first.encode(parts), self._second.encode(parts))]
-        if len(self._windows) > REMEMBERED:
-            self._windows.clear()
-        new = set(chain.from_iterable(windows)).difference(self._windows)
-        self._windows.update((ids, (None, "", ())) for ids in new if not all(ids))
-        if new := [ids for ids in new if all(ids)]:
-            self._align_windows(new)
-        for text, own in zip(given, windows):
-            spelled, groups, links = zip(*map(self._windows.__getitem__, own))
-            if text and None not in spelled and b"".join(spelled) == b" " + text.encode():
-                a, b = zip(*own)
-                yield sum(map(len, a)), sum(map(len, b)), "".join(groups)[:-1], list(chain.from_iterable(links))
-            else:
-                yield 0, 0, "", []
+        written = np.concatenate([a + a_mark * self._marked, b + b_mark * self._marked])[np.argsort(group, kind="stable")]
+        digits = list(map(self._digits.__getitem__, written.tolist()))
+        stops = (a_last + b_last + 2).tolist()
+        self._groups.extend(b"".join(digits[i:k]) for i, k in zip([0, *stops], stops))
+        self._counts = np.concatenate([self._counts, counts])
+        self._links = np.concatenate([self._links, a[a_closes] * ID_RANGE + b[b_closes]])
+        self._link_ends = np.concatenate([self._link_ends, self._link_ends[-1] + np.searchsorted(shared, a_end[a_last]) + 1])
+
+    def align_texts(self, texts: list[str | None]) -> tuple[pa.Array, ...]:
+        """A tokens, B tokens, groups, distinct links and their numbers of each text; nothing where tokens do not spell it."""
+        windows = self._windows.look_up([text or "" for text in texts])
+        flat = np.fromiter(chain.from_iterable(windows), dtype=np.int64)
+        first = np.cumsum([0, *map(len, windows)])[:-1]
+        whole = np.minimum.reduceat(self._counts[flat, 0], first) > 0
+        counts = np.add.reduceat(self._counts[flat], first) * whole[:, None]
+        groups = [b"".join(map(self._groups.__getitem__, own))[:-1] if fine else b"" for own, fine in zip(windows, whole)]
+        size = np.diff(self._link_ends)[flat] * np.repeat(whole, np.diff(np.append(first, len(flat))))
+        place = np.repeat(self._link_ends[flat] - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
+        owner = np.repeat(np.arange(len(texts)), np.add.reduceat(size, first))
+        order = np.lexsort([self._links[place], owner])
+        links, owner = self._links[place][order], owner[order]
+        new = np.flatnonzero(np.append(True, (links[1:] != links[:-1]) | (owner[1:] != owner[:-1]))[: len(links)])
+        ends = pa.array(np.searchsorted(owner[new], np.arange(len(texts) + 1)), pa.int32())
+        lists = (pa.ListArray.from_arrays(ends, pa.array(own)) for own in (links[new], np.diff(np.append(new, len(links)))))
+        return pa.array(counts[:, 0]), pa.array(counts[:, 1]), pa.array(groups, pa.string()), *lists
 
 
 @lru_cache(maxsize=1)
@@ -143,17 +151,11 @@ def align_tokens(texts: DataFrame, definition_file: str, model_file: str, id_col
     with open(model_file, "rb") as file:
         model = file.read()
 
-    kinds = (pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _tokenizer_pair(definition, model)
         for batch in batches:
             for row, own in text_slices(batch.column(1)):
-                out = []
-                for n_a, n_b, groups, links in pair.align_texts(own):
-                    out.append((n_a, n_b, groups, *np.unique(np.array(links, dtype=np.int64), return_counts=True)))
-                columns = [pa.array(part, kind) for part, kind in zip(zip(*out), kinds)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(own)), *columns], names=schema.names)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(own)), *pair.align_texts(own)], names=schema.names)
 
     rows = texts.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     longs = T.ArrayType(T.LongType())

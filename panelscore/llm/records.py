@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 
-from panelscore.llm.tokenizing import PartEncoder, library_tokenizer, lone_parts, text_slices
+from panelscore.llm.tokenizing import PartTable, encode_all, library_tokenizer, text_slices
 
 MANIFEST = "manifest.json"
 #: Bytes of records that one read task takes, at most; a longer record is a task of its own.
@@ -235,23 +236,30 @@ class TokenRecords(DataSource):
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> PartEncoder:
-    """The tokenizer with the parts it has seen, kept between the tasks of a worker."""
+def _encoder(definition: str) -> PartTable:
+    """The tokenizer with the parts it has seen, as the bytes of their ids, kept between the tasks of a worker."""
     tokenizer = library_tokenizer(definition)
-    return PartEncoder(lambda parts: [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+
+    def encode(parts: list[str]) -> Iterator[bytes]:
+        encoded = encode_all(tokenizer, parts)
+        ids = np.fromiter(chain.from_iterable(encoded), dtype="<u4").tobytes()
+        ends = np.cumsum([0, *map(len, encoded)]) * 4
+        return (ids[i:k] for i, k in zip(ends, ends[1:]))
+
+    return PartTable(encode)
 
 
 def token_sequences(texts: DataFrame, definition_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, tokens) of every row: the ids of its whole text and ``end_id``, 4 bytes each. A NULL text counts as empty."""
     with open(definition_file, encoding="utf-8") as file:
         definition = file.read()
+    end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
             for row, own in text_slices(batch.column(1)):
-                encoded = encoder.encode(lone_parts([text or "" for text in own]))
-                tokens = [np.array([i for part in parts for i in part] + [end_id], dtype="<u4").tobytes() for parts in encoded]
+                tokens = [b"".join([*parts, end]) for parts in encoder.look_up([text or "" for text in own])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(own)), pa.array(tokens, pa.binary())], names=["id", "tokens"])
 
     rows = texts.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))

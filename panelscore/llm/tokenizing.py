@@ -3,21 +3,22 @@
 The tokenizers used here never join characters across a single blank between two others, so the ids
 of a text are those of its parts between such blanks, one after the other. Parts that were seen
 before are looked up, which is several times faster than encoding whole texts and gives equal ids.
+The blanks themselves are left out of the parts.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import pyarrow as pa
 
 #: Characters of distinct parts remembered between slices.
-REMEMBERED = 3_000_000
+REMEMBERED = 2_500_000
 #: Bytes of text encoded at once; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _LONE_BLANK = re.compile(r" (?<=[^\s▁] )(?=\S)")
 
@@ -41,28 +42,29 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         yield start, texts
 
 
-def lone_parts(texts: list[str]) -> list[list[str]]:
-    """Each text cut at the single blanks between two other characters; those blanks are left out."""
-    return [_LONE_BLANK.split(text) for text in texts]
+class PartTable:
+    """What ``encode_parts`` says of each text part, remembered while there is room.
 
+    ``forget`` is called when the table starts anew, for state that ``encode_parts`` keeps.
+    """
 
-class PartEncoder:
-    """Looks up the ids of text parts, after ``encode_parts`` has encoded those not seen before."""
-
-    def __init__(self, encode_parts: Callable[[list[str]], list[list[int]]]):
-        self._encode_parts = encode_parts
-        self._seen: dict[str, tuple[int, ...]] = {}
+    def __init__(self, encode_parts: Callable[[list[str]], Iterable], forget: Callable[[], None] = lambda: None):
+        self._encode_parts, self._forget = encode_parts, forget
+        self._seen: dict = {}
         self._size = 0
 
-    def encode(self, texts: list[list[str]]) -> list[list[tuple[int, ...]]]:
-        """The ids of every part of every text, as one tuple per part."""
-        parts = set(chain.from_iterable(texts))
+    def look_up(self, texts: list[str]) -> list[list]:
+        """The remembered value of every part of every text."""
+        cut = [_LONE_BLANK.split(text) for text in texts]
+        parts = set(chain.from_iterable(cut))
         if self._size > REMEMBERED:
             self._seen, self._size = {}, 0
+            self._forget()
         new = list(parts.difference(self._seen))
-        self._seen.update(zip(new, map(tuple, self._encode_parts(new))))
-        self._size += sum(map(len, new))
-        return [list(map(self._seen.__getitem__, own)) for own in texts]
+        if new:
+            self._seen.update(zip(new, self._encode_parts(new)))
+            self._size += sum(map(len, new))
+        return [list(map(self._seen.__getitem__, own)) for own in cut]
 
 
 def library_tokenizer(definition: str, split_special: bool = False):
@@ -73,3 +75,9 @@ def library_tokenizer(definition: str, split_special: bool = False):
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = split_special
     return tokenizer
+
+
+def encode_all(tokenizer, parts: list[str]) -> list[list[int]]:
+    """The ids of every part, without special tokens; a few parts at a time, as the library's results are large."""
+    runs = (parts[k : k + 4096] for k in range(0, len(parts), 4096))
+    return [one.ids for run in runs for one in tokenizer.encode_batch_fast(run, add_special_tokens=False)]
