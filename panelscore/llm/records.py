@@ -2,10 +2,10 @@
 
 A record is its length (8 bytes), a checksum of the length, the data and a checksum of the data: the
 framing of TFRecord files, so their readers open these files too. The data is the row's id (8 bytes,
-signed) and its token ids (4 bytes each, unsigned), all little-endian. Beside each record file lies
+signed) and its token ids (2 or 4 bytes each, unsigned), all little-endian. Beside each record file lies
 an index: for every record, the byte at which it starts and the number of tokens before it in the
 file, and one closing pair. A manifest names the files of a finished write, in order, with their
-totals; files that a failed attempt leaves behind are in no manifest and are never read.
+totals and the width of a token; files that a failed attempt leaves behind are in no manifest and are never read.
 
 ``spark.read`` and ``df.write`` reach the files as format ``token_records``.
 """
@@ -13,8 +13,9 @@ totals; files that a failed attempt leaves behind are in no manifest and are nev
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -129,8 +130,8 @@ class _Part(WriterCommitMessage):
 
 
 class _Writer(DataSourceArrowWriter):
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, width: int):
+        self.path, self.width = path, width
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
         """Write one partition in the order in which its rows come; ids are whole numbers, never NULL."""
@@ -147,10 +148,11 @@ class _Writer(DataSourceArrowWriter):
                 while start < len(batch):
                     own, size = [], 0
                     while start < len(batch) and size < PIECE_BYTES:
-                        own.append(int(ids[start].as_py()).to_bytes(8, "little", signed=True) + (column[start].as_py() or b""))
+                        sequence = np.frombuffer(column[start].as_py(), dtype="<u4").astype(f"<u{self.width}").tobytes()
+                        own.append(ids[start].as_py().to_bytes(8, "little", signed=True) + sequence)
                         size, start = size + len(own[-1]), start + 1
                     data, ends = frame(own)
-                    counts = tokens + np.cumsum([(len(s) - 8) // 4 for s in own])
+                    counts = tokens + np.cumsum([(len(s) - 8) // self.width for s in own])
                     index.append(np.stack([offset + ends, counts], axis=1).astype("<u8"))
                     offset, tokens = offset + len(data), int(counts[-1])
                     file.write(data)
@@ -165,7 +167,7 @@ class _Writer(DataSourceArrowWriter):
         system, folder = _place(self.path)
         system.create_dir(folder, recursive=True)
         with system.open_output_stream(f"{folder}/{MANIFEST}") as file:
-            file.write(json.dumps([[part.name, part.records, part.tokens] for part in parts]).encode())
+            file.write(json.dumps({"width": self.width, "files": [[part.name, part.records, part.tokens] for part in parts]}).encode())
 
     def abort(self, messages: list[WriterCommitMessage | None]) -> None:
         """Nothing to undo: without a manifest no file is read."""
@@ -179,6 +181,7 @@ class _Run(InputPartition):
     low: int
     high: int
     before: int
+    width: int
 
 
 class _Reader(DataSourceReader):
@@ -188,15 +191,15 @@ class _Reader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         system, folder = _place(self.path)
         with system.open_input_stream(f"{folder}/{MANIFEST}") as file:
-            parts = json.loads(file.read())
-        runs, before = [], 0
-        for name, records, tokens in parts:
-            size = 4 * tokens + (8 + _HEADER + _FOOTER) * records
+            manifest = json.loads(file.read())
+        runs, before, width = [], 0, manifest["width"]
+        for name, records, tokens in manifest["files"]:
+            size = width * tokens + (8 + _HEADER + _FOOTER) * records
             pieces = max(1, min(records, -(-size // READ_BYTES)))
             bounds = [records * k // pieces for k in range(pieces + 1)]
-            runs += [_Run(name, low, high, before) for low, high in zip(bounds, bounds[1:])]
+            runs += [_Run(name, low, high, before, width) for low, high in zip(bounds, bounds[1:])]
             before += tokens
-        return runs or [_Run("", 0, 0, 0)]
+        return runs or [_Run("", 0, 0, 0, width)]
 
     def read(self, partition: _Run) -> Iterator[pa.RecordBatch]:
         if partition.low == partition.high:
@@ -214,12 +217,16 @@ class _Reader(DataSourceReader):
                 found = unframe(data, index[at:stop, 0] - index[at, 0], index[at + 1 : stop + 1, 0] - index[at, 0])
                 ids = pa.array([int.from_bytes(s[:8], "little", signed=True) for s in found], pa.int64())
                 start = pa.array(partition.before + index[at:stop, 1])
-                yield pa.RecordBatch.from_arrays([ids, start, pa.array([s[8:] for s in found], pa.binary())], names=["id", "start", "tokens"])
+                tokens = [np.frombuffer(s[8:], dtype=f"<u{partition.width}").astype("<u4").tobytes() for s in found]
+                yield pa.RecordBatch.from_arrays([ids, start, pa.array(tokens, pa.binary())], names=["id", "start", "tokens"])
                 at = stop
 
 
 class TokenRecords(DataSource):
-    """Spark format ``token_records``: rows of ``id``, ``start`` (tokens before it in all files) and ``tokens``."""
+    """Spark format ``token_records``: rows of ``id``, ``start`` (tokens before it in all files) and ``tokens``.
+
+    ``tokens`` has 4 bytes a token; option ``width`` 2 stores vocabularies below 65,536 ids in half the space.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -232,7 +239,7 @@ class TokenRecords(DataSource):
         return _Reader(self.options["path"])
 
     def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceArrowWriter:
-        return _Writer(self.options["path"])
+        return _Writer(self.options["path"], int(self.options.get("width", 4)))
 
 
 @lru_cache(maxsize=1)
@@ -249,8 +256,30 @@ def _encoder(definition: str) -> PartTable:
     return PartTable(encode)
 
 
-def token_sequences(texts: DataFrame, definition_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, tokens) of every row: the ids of its whole text and ``end_id``, 4 bytes each. A NULL text counts as empty."""
+def blanks_and_case_ignored(text: str) -> str:
+    """``text`` as a tokenizer reads it alike that drops white space and case, with more of its parts repeated.
+
+    Full stops and commas after a letter become parts of their own. Special tokens keep their case.
+    """
+    text = _MARK_AFTER_LETTER.sub(r" \1", text.replace("\n", " "))
+    return text.lower() if text.isascii() and "<|" not in text else text
+
+
+_MARK_AFTER_LETTER = re.compile(r"([,.])(?<=[A-Za-z].)")
+
+
+def token_sequences(
+    texts: DataFrame,
+    definition_file: str,
+    end_id: int,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    read_alike: Callable[[str], str] = str,
+) -> DataFrame:
+    """(id, tokens) of every row: the ids of its whole text and ``end_id``, 4 bytes each. A NULL text counts as empty.
+
+    ``read_alike`` may rewrite texts in any way that leaves their ids the same.
+    """
     with open(definition_file, encoding="utf-8") as file:
         definition = file.read()
     end = end_id.to_bytes(4, "little")
@@ -259,24 +288,24 @@ def token_sequences(texts: DataFrame, definition_file: str, end_id: int, id_colu
         encoder = _encoder(definition)
         for batch in batches:
             for row, own in text_slices(batch.column(1)):
-                tokens = [b"".join([*parts, end]) for parts in encoder.look_up([text or "" for text in own])]
+                tokens = [b"".join([*parts, end]) for parts in encoder.look_up([read_alike(text or "") for text in own])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(own)), pa.array(tokens, pa.binary())], names=["id", "tokens"])
 
     rows = texts.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     return rows.mapInArrow(run, "id long, tokens binary")
 
 
-def write_token_records(texts: DataFrame, path: str, definition_file: str, end_id: int, **columns: str) -> None:
+def write_token_records(texts: DataFrame, path: str, definition_file: str, end_id: int, width: int = 4, **reading) -> None:
     """Tokenize all ``texts`` and write them to ``path`` in the order of their ids.
 
-    Rows without an id have no place in that order and are written first, under the smallest long.
+    ``reading`` goes to :func:`token_sequences`. Rows without an id have no place in that order and are written first, under the smallest long.
     Equal ids stay side by side, ordered by their tokens. An empty table gives a manifest without files.
     """
     texts.sparkSession.dataSource.register(TokenRecords)
-    id_column = columns.get("id_column", "doc_id")
+    id_column = reading.get("id_column", "doc_id")
     ordered = texts.withColumn(id_column, F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)))).repartitionByRange(id_column)
-    rows = token_sequences(ordered, definition_file, end_id, **columns).sortWithinPartitions("id", "tokens")
-    rows.write.format("token_records").mode("append").save(path)
+    rows = token_sequences(ordered, definition_file, end_id, **reading).sortWithinPartitions("id", "tokens")
+    rows.write.format("token_records").option("width", width).mode("append").save(path)
 
 
 def read_token_records(spark: SparkSession, path: str) -> DataFrame:

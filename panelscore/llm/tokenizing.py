@@ -16,7 +16,7 @@ from itertools import chain
 import pyarrow as pa
 
 #: Characters of distinct parts remembered between slices.
-REMEMBERED = 2_500_000
+REMEMBERED = 5_000_000
 #: Bytes of text encoded at once; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelscore.llm.alignment import ID_RANGE, align_tokens, byte_level_letters, link_counts, rate_links
-from panelscore.llm.records import frame, masked_checksums, read_token_records, token_sequences, unframe, write_token_records
+from panelscore.llm.records import blanks_and_case_ignored, frame, masked_checksums, read_token_records, token_sequences, unframe, write_token_records
 from panelscore.llm.tokenizing import tokenizer_file
 from panelscore.session import run_folder
 
@@ -27,7 +27,7 @@ def _texts():
     bits = [" ", " ", "  ", "\n", "\t", "\xa0", "　", "\x1c", "a", "bc", "é", "é", "1", "!", "▁", "日", "😀", "'s", "İ", "ß", "\x00"]
     texts = [" ".join(rng.choices(words, k=rng.randint(1, 60))) for _ in range(60)]
     texts += ["".join(rng.choices(bits, k=rng.randint(1, 25))) for _ in range(300)]
-    return [*texts, None, "", " ", "  a", "a ", "<|endoftext|> <s>", "<|startoftext|>x", "▁", "a ▁b", texts[0], "y" * 30_000]
+    return [*texts, None, "", " ", "  a", "a ", "<|endoftext|> <s>", "<|startoftext|>x", "<|STARTOFTEXT|>x", "U.S.A., e.g. IT'S.", "▁", "a ▁b", texts[0], "y" * 30_000]
 
 
 @pytest.fixture(scope="module")
@@ -87,7 +87,7 @@ def test_token_files_hold_whole_encodings_in_order(spark, documents):
     tokenizer = Tokenizer.from_file(WORDS)
     known = documents.where("doc_id is not null").repartition(5, F.rand(3))
     path = run_folder(spark, "token-files")
-    write_token_records(known, path, WORDS, end_id=2)
+    write_token_records(known, path, WORDS, end_id=2, width=2, read_alike=blanks_and_case_ignored)
     start = 0
     got = read_token_records(spark, path).collect()
     assert [r.id for r in got] == sorted(r.id for r in got)
