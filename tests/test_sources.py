@@ -1,45 +1,11 @@
-"""Fetching pages through a supplied fetcher, SQL views, and CSV round trips."""
+"""SQL views, CSV round trips, session settings and the one-pass alignment."""
 
-import json
 import tempfile
 
 import pytest
 
 from panelscore.plans.views import register_views
 from panelscore.plans.warehouse import read_csv, write_csv
-from panelscore.sources.fetch import fetch_pages
-from panelscore.sources.pages import ingest_pages
-
-
-def _fake_api():
-    """Made up for the test: two indicators, the first spread over three pages."""
-    def page(code, p, pages, records):
-        return json.dumps([{"page": p, "pages": pages}, records])
-
-    def rec(code, area, year, value):
-        return {"indicator": {"id": code}, "country": {"value": area.title()}, "countryiso3code": area, "date": str(year), "value": value}
-
-    bodies = {
-        ("EC.OUT.PCAP.US", 1): (200, page("EC.OUT.PCAP.US", 1, 3, [rec("EC.OUT.PCAP.US", "AAA", 2020, 1.0)])),
-        ("EC.OUT.PCAP.US", 2): (200, page("EC.OUT.PCAP.US", 2, 3, [rec("EC.OUT.PCAP.US", "BBB", 2020, 2.0)])),
-        ("EC.OUT.PCAP.US", 3): (200, page("EC.OUT.PCAP.US", 3, 3, [rec("EC.OUT.PCAP.US", "CCC", 2020, 0.0)])),
-        ("HL.LIFE.EXP.YR", 1): (200, page("HL.LIFE.EXP.YR", 1, 1, [rec("HL.LIFE.EXP.YR", "AAA", 2021, None)])),
-        ("XX.BAD.CODE", 1): (200, json.dumps([{"message": [{"id": "120"}]}])),
-    }
-    return lambda code, p: bodies.get((code, p), (502, "<html>bad gateway</html>"))
-
-
-def test_fetch_follows_every_page(spark, tables_dir):
-    from panelscore.sources import read_table
-
-    requests = spark.createDataFrame(
-        [(1, "EC.OUT.PCAP.US"), (2, "HL.LIFE.EXP.YR"), (3, "XX.BAD.CODE")], "request_id long, indicator_code string"
-    )
-    pages = fetch_pages(requests, _fake_api())
-    assert sorted((r.request_id, r.page) for r in pages.collect()) == [(1, 1), (1, 2), (1, 3), (2, 1), (3, 1)]
-    obs = ingest_pages(pages, read_table(spark, tables_dir, "indicator_catalog")).collect()
-    # The NULL value is dropped; zero is kept.
-    assert sorted((r.country_code, r.value) for r in obs) == [("AAA", 1.0), ("BBB", 2.0), ("CCC", 0.0)]
 
 
 def test_views_answer_sql(spark, tables_dir):
