@@ -15,6 +15,7 @@ from panelscore.operators import panel as panel_ops
 from panelscore.operators.areas import area_dimension
 from panelscore.operators.impute import impute_entity_median
 from panelscore.operators.movers import top_movers
+from panelscore.operators.order_stats import group_quantiles
 from panelscore.operators.revisions import align_latest, current_observations, valid_observations
 from panelscore.operators.scoring import impute_panel, scaled_column
 from panelscore.operators.ids import dense_ids
@@ -66,6 +67,19 @@ def surrogate_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dense_ids(clean, ["country_code", "year"]).select("id", "country_code", "year")
 
 
+def fact_load_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts with newly landed area-years appended; ids go on after the highest one in use."""
+    from panelscore.plans.fact_loads import FactLoads
+    from panelscore.session import run_folder
+
+    loads = FactLoads(spark, run_folder(spark, "facts"))
+    loads.append(stored_clean_panel(spark, tables_dir))
+    catalog = read_table(spark, tables_dir, "indicator_catalog")
+    copies = page_ops.counting_copies(read_table(spark, tables_dir, "series_pages"))
+    loads.append(align_latest(page_ops.page_records(copies, catalog), catalog, ["fetched_at", "page_id"]))
+    return loads.rows().withColumn("appended", F.col("load") > 0).drop("load")
+
+
 # ---- imputation, scaling and weights ---------------------------------------------------------
 
 
@@ -335,6 +349,14 @@ def approx_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.agg(F.array(*aggs).alias("_a")).select(F.explode("_a").alias("s")).select("s.feature", "s.n", "s.median")
 
 
+def regional_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quartiles of each raw indicator per region and year over the clean panel."""
+    regions = stored_area_dimension(spark, tables_dir).select(F.col("code").alias("country_code"), "region")
+    panel = stored_clean_panel(spark, tables_dir).join(regions, "country_code", "left")
+    values = panel.unpivot(["region", "year"], list(FEATURES), "feature", "value")
+    return group_quantiles(values, ["feature", "region", "year"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+
+
 def feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feature over the clean panel: counts, gaps, areas covered, range and exact median."""
     from panelscore.operators.impute import feature_medians
@@ -551,6 +573,17 @@ def saved_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_with_model(align_latest(page_ops.page_records(copies, catalog), catalog, ["fetched_at", "page_id"]), path)
 
 
+def published_report_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region report of the published scores after newly landed pages, with the number of scores they changed."""
+    from panelscore.plans.published import publish_scores, update_published
+    from panelscore.session import run_folder
+
+    facts, areas = read_table(spark, tables_dir, "panel_facts"), read_table(spark, tables_dir, "area_records")
+    published = publish_scores(facts, areas, run_folder(spark, "published"))
+    pages, catalog = read_table(spark, tables_dir, "series_pages"), read_table(spark, tables_dir, "indicator_catalog")
+    return update_published(facts, pages, catalog, areas, published)
+
+
 def report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rescore into a fresh warehouse, then recompute every report dataset from its tables."""
     from panelscore.plans.pipelines import refresh_reports

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelscore.functions import cents
+from panelscore.operators.ids import dense_ids
+
 
 @dataclass
 class _Bracket:
@@ -168,3 +170,26 @@ def score_percentiles(hist: DataFrame, fractions: dict[str, float], groups: list
         c_lo, c_hi = F.col(lo).cast("double"), F.col(hi).cast("double")
         cols.append(((c_lo + F.col(fr) * (c_hi - c_lo)) / F.lit(per_unit)).alias(name))
     return agg.select(*cols)
+
+
+def group_quantiles(values: DataFrame, groups: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """(*groups, n_values, *quantiles) of every group: exact quantiles, interpolated between neighbours.
+
+    All values are sorted once by group and value over all partitions, so that a quantile is the value at
+    a known place of that order. Only these places are looked up; no group is held in one task, however
+    many values it has. NULL values are left out; a NULL in a group column is a group like any other.
+    """
+    ranked = dense_ids(values.where(F.col(value).isNotNull()).select(*groups, value), [*groups, value], "place", start=0)
+    sizes = ranked.groupBy(*groups).agg(F.min("place").alias("first"), F.count("*").alias("n_values"))
+    wanted = []
+    for name, share in quantiles.items():
+        at = F.lit(share) * (F.col("n_values") - 1)
+        low = F.floor(at)
+        wanted += [
+            F.struct(F.lit(name).alias("name"), (F.col("first") + low).alias("place"), (low + 1 - at).alias("weight")),
+            F.struct(F.lit(name).alias("name"), (F.col("first") + F.ceil(at)).alias("place"), (at - low).alias("weight")),
+        ]
+    places = sizes.select(*groups, "n_values", F.explode(F.array(*wanted)).alias("w")).select(*groups, "n_values", "w.*")
+    found = places.where("weight > 0").join(ranked.select("place", value), "place")
+    parts = [F.sum(F.when(F.col("name") == name, F.col("weight") * F.col(value))).alias(name) for name in quantiles]
+    return found.groupBy(*groups, "n_values").agg(*parts)

@@ -23,22 +23,26 @@ def drop_all_null_rows(df: DataFrame, features: tuple[str, ...] | list[str]) ->
 
 
 def current_versions(
-    panel_facts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, version_col: str = "loaded_at", keep_version: bool = False
+    panel_facts: DataFrame,
+    spec: PanelSpec = DEFAULT_SPEC,
+    version_col: str = "loaded_at",
+    keep_version: bool = False,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per (entity, period): its row with the greatest load time, NaN read as NULL.
 
     Rows tied on the load time are copies, so the maximum of a struct led by the load time picks
     the current version. The maximum is combined map-side before the shuffle, so exact copies or
     restatements of one hot key collapse where they are read instead of piling into one task;
-    afterwards an entity holds at most one row per period.
+    afterwards an entity holds at most one row per period. ``carried`` columns come along.
     """
     e, n, p = spec.entity, spec.name, spec.period
     feats = list(spec.features)
     rows = panel_facts.select(
-        e, p, F.struct(F.col(version_col), F.col(n), *[nan_to_null(f).alias(f) for f in feats]).alias("_v")
+        e, p, F.struct(F.col(version_col), F.col(n), *[nan_to_null(f).alias(f) for f in feats], *carried).alias("_v")
     )
     latest = rows.groupBy(e, p).agg(F.max("_v").alias("_v"))
-    kept = [*feats, version_col] if keep_version else feats
+    kept = [*feats, *([version_col] if keep_version else []), *carried]
     return latest.select(e, F.col(f"_v.{n}").alias(n), p, *[F.col(f"_v.{f}").alias(f) for f in kept])
 
 
@@ -60,7 +64,11 @@ def completeness_of(current: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataF
 
 
 def key_violations(
-    panel_facts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, version_col: str = "loaded_at", keep_version: bool = False
+    panel_facts: DataFrame,
+    spec: PanelSpec = DEFAULT_SPEC,
+    version_col: str = "loaded_at",
+    keep_version: bool = False,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Entity-periods stored more than once: row count and number of distinct load times."""
     e, p = spec.entity, spec.period

@@ -19,8 +19,9 @@ def merge_new_values(facts: DataFrame, observations: DataFrame, catalog: DataFra
 
     A feature takes its new value unless a stored value was loaded after that value was fetched.
     The stored name stays; a missing one comes from the first indicator, in catalogue order, that
-    has one. A row's ``loaded_at`` moves up to the newest value it took, so that a rerun with the
-    same observations changes nothing.
+    has one. A row's ``loaded_at`` moves up to the newest value it took; ``value_dates`` keeps the date
+    of each feature apart, so that a value landing late is held against the one it would replace, not
+    against a newer one of another feature. A rerun with the same observations changes nothing.
     """
     positions = F.broadcast(catalog.select("indicator", "position"))
     newest = [
@@ -31,17 +32,24 @@ def merge_new_values(facts: DataFrame, observations: DataFrame, catalog: DataFra
         F.col("country_code").alias(spec.entity), F.col("year").alias(spec.period)
     ).agg(*newest, name.getField("country_name").alias("new_name"))
 
+    dated = "value_dates" in facts.columns
+
+    def stored_date(f: str):
+        return F.coalesce(f"value_dates.{f}", "loaded_at") if dated else F.col("loaded_at")
+
     def taken(f: str):
-        stored_later = F.col(f).isNotNull() & (F.col("loaded_at") > F.col(f"new_{f}.fetched_at"))
+        stored_later = F.col(f).isNotNull() & (stored_date(f) > F.col(f"new_{f}.fetched_at"))
         return F.col(f"new_{f}").isNotNull() & ~F.coalesce(stored_later, F.lit(False))
 
-    merged = current_versions(facts, spec, keep_version=True).join(new, spec.keys, "full")
+    stored = current_versions(facts, spec, keep_version=True, carried=("value_dates",) if dated else ())
+    merged = stored.join(new, spec.keys, "full")
     return merged.select(
         spec.entity,
         F.coalesce(spec.name, "new_name").alias(spec.name),
         spec.period,
         *[F.when(taken(f), F.col(f"new_{f}.value")).otherwise(F.col(f)).alias(f) for f in spec.features],
         F.greatest("loaded_at", *[F.when(taken(f), F.col(f"new_{f}.fetched_at")) for f in spec.features]).alias("loaded_at"),
+        F.struct(*[F.when(taken(f), F.col(f"new_{f}.fetched_at")).otherwise(stored_date(f)).alias(f) for f in spec.features]).alias("value_dates"),
     )
 
 
@@ -67,7 +75,7 @@ def fold_in_pages(
     wh.replace("page_quarantine", page_ops.page_quarantine(pages))
     wh.replace("panel_facts", merged)
     merged.unpersist()
-    panel = wh.read("panel_facts").drop("loaded_at")
+    panel = wh.read("panel_facts").drop("loaded_at", "value_dates")
     scored = scored_from_clean(panel, area_dimension(area_records), spec)
     write_scores_and_movers(wh, score_fact_from(scored, spec=spec).fact, spec, replace=True)
     return wh.read("fact_scores")

@@ -59,7 +59,8 @@ def apply_page_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame,
     newer = counting.persist()
     touched = newer.select(*PARTS).distinct().persist()
     if touched.isEmpty():
-        batch.unpersist()
+        for held in (touched, newer, batch):
+            held.unpersist()
         return
 
     new_records = page_ops.page_records(newer, catalog, (*COPY_COLS, "page_block"))
@@ -107,11 +108,16 @@ def start_page_ingest(
 
 
 def page_ingest_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """One row per (indicator, area, year) from the stored counting copies."""
+    """One row per (indicator, area, year) from the stored counting copies.
+
+    A block whose newer copies hold no valid record has nothing to write, so its old records stay in
+    the folder; they are left out here, as their copies no longer count.
+    """
     records = _read_or_none(spark, f"{out_root}/records")
     if records is None:
         return spark.createDataFrame([], "indicator string, country_code string, country_name string, year int, value double")
-    return page_ops.latest_records(records).drop("fetched_at")
+    counting = spark.read.parquet(f"{out_root}/copies").select("request_id", "page", "page_id")
+    return page_ops.latest_records(records.join(counting, counting.columns, "left_semi")).drop("fetched_at")
 
 
 def run_page_ingest(

@@ -43,3 +43,19 @@ def test_score_percentiles_match_numpy(spark, cents_values, p):
     row = score_percentiles(score_cents_histogram(df), {"v": p}).first()
     assert row["v"] == pytest.approx(float(np.percentile(scores, p * 100)), abs=1e-9)
     assert row["n"] == len(scores)
+
+
+def test_group_quantiles_of_hot_and_tiny_groups(spark):
+    import numpy as np
+
+    from panelscore.operators.order_stats import group_quantiles
+
+    rng = np.random.default_rng(4)
+    groups = {"hot": rng.normal(size=20_000).round(2), None: rng.random(7), "": [1.5, 1.5], "one": [3.0], "empty": []}
+    rows = [(g, k, float(v)) for g, values in groups.items() for k, v in enumerate(values)] + [("empty", 0, None), ("one", 1, None)]
+    frame = spark.createDataFrame(rows, "g string, place int, v double")
+    got = {r.g: (r.n_values, r.low, r.mid) for r in group_quantiles(frame, ["g"], "v", {"low": 0.1, "mid": 0.5}).collect()}
+    assert set(got) == {"hot", None, "", "one"}
+    for g, (n, low, mid) in got.items():
+        assert n == len(groups[g])
+        assert np.allclose([low, mid], np.quantile(groups[g], [0.1, 0.5]), rtol=1e-12)

@@ -70,3 +70,20 @@ def test_page_stream_in_any_order_equals_batch(spark, odd_dir, scratch):
     expected = jobs.indicator_page_ingest(spark, odd_dir)
     assert normalised_rows(spark_rows(got)) == normalised_rows(spark_rows(expected))
     assert normalised_rows(spark_rows(again)) == normalised_rows(spark_rows(expected))
+
+
+def test_a_newer_page_without_records_retracts_the_older_one(spark, tables_dir, scratch):
+    from datetime import datetime
+
+    catalog = read_table(spark, tables_dir, "indicator_catalog")
+    code = catalog.first()["api_code"]
+    # Made-up responses: one record, then the same page again without any.
+    record = f'{{"indicator": {{"id": "{code}"}}, "countryiso3code": "AAA", "date": "2020", "value": 1}}'
+    rows = [(k, 1, code, 1, datetime(2024, 1, k), 200, f'[{{"pages": 1}}, [{own}]]') for k, own in ((1, record), (2, ""))]
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    pages = spark.createDataFrame(rows, read_table(spark, tables_dir, "series_pages").schema)
+    sizes = []
+    for page_id in (1, 2):
+        pages.where(f"page_id = {page_id}").coalesce(1).write.mode("append").parquet(landing)
+        sizes.append(run_page_ingest(spark, landing, catalog, out, "*.parquet").count())
+    assert sizes == [1, 0]
