@@ -93,19 +93,37 @@ def _dealer(parts: dict[int, int], blocks: np.ndarray, seed: int):
     return block_of
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 1, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def _numbered_files(rows: DataFrame, kept: list[str]) -> DataFrame:
+    """``rows`` of stored Parquet files with their place: the number of their file and their number in it."""
+    file, row = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")
+    placed = rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), file, row)
+    files = sorted(r["file"] for r in placed.select("file").distinct().collect())
+    numbers = rows.sparkSession.createDataFrame(list(enumerate(files)), "part long, file string")
+    place = F.shiftleft("part", _ROW_BITS) + F.col("at")
+    return placed.join(F.broadcast(numbers), "file").select("row", place.alias("place"))
+
+
+def shuffle_into_shards(
+    rows: DataFrame, shards: int = 16, seed: int = 1, block_rows: int = BLOCK_ROWS, as_stored: bool = False
+) -> DataFrame:
     """All ``rows`` in uniformly random order, with columns ``shard`` and ``slot`` (from 0 in each shard).
 
     Shard sizes differ by one row at most. Content plays no part: NULLs, long texts and repeated
     rows are dealt like any other row, an empty table gives an empty result, and columns of the
     input named ``shard`` or ``slot`` are replaced. A rerun over the same stored input with the same
     seed and read settings gives the same order.
+
+    Every row needs a place that stays the same however often it is read. ``as_stored`` says that
+    ``rows`` are all rows of Parquet files, just as read: they are then told apart by file and number in
+    it. Otherwise a copy is stored first.
     """
     workspace = Workspace(rows.sparkSession, "shards")
     kept = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
-    fixed = workspace.store(
-        rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.monotonically_increasing_id().alias("place")), "rows"
-    )
+    if as_stored:
+        fixed = _numbered_files(rows, kept)
+    else:
+        whole = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row")
+        fixed = workspace.store(rows.select(whole, F.monotonically_increasing_id().alias("place")), "rows")
     part = F.shiftright("place", _ROW_BITS).alias("part")
     parts = {r["part"]: r["count"] for r in fixed.groupBy(part).count().orderBy("part").collect()}
     shard_sizes = even_sizes(sum(parts.values()), shards)

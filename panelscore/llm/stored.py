@@ -15,7 +15,13 @@ class Workspace:
         self.folder = run_folder(spark, purpose)
 
     def store(self, table: DataFrame, name: str) -> DataFrame:
-        """Write ``table`` once and return it as read back, without its lineage."""
+        """Write ``table`` once and return it as read back, without its lineage.
+
+        Spark deletes shuffle files when the driver's JVM collects what refers to them, which a driver with
+        memory to spare may not do for hours. The shuffles behind a stored table are never read again, so
+        a collection is asked for right away to give their disk space back.
+        """
         path = f"{self.folder}/{name}"
         table.write.parquet(path)
+        self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(table.schema).parquet(path)

@@ -17,6 +17,7 @@ from panelscore.llm.repeats import remove_repeats
 from panelscore.llm.sharding import _hypergeometric, communication_row, shuffle_into_shards
 from panelscore.llm.text_arrays import distinct_shingles
 from panelscore.llm.toxicity import PRIOR, STRONG, TermAutomaton, ToxicityModel, fit_toxicity, toxicity_score
+from panelscore.session import run_folder
 
 SCHEMA = "doc_id long, text string, source string, size long, id string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -101,6 +102,18 @@ def test_shards_hold_every_row_once(documents):
     assert shuffle_into_shards(documents.limit(0)).count() == 0
 
 
+def test_stored_rows_are_dealt_without_a_copy(spark, documents):
+    path = run_folder(spark, "stored")
+    documents.withColumn("slot", F.lit("old")).repartition(3).write.parquet(path)
+    got = shuffle_into_shards(spark.read.parquet(path), shards=4, block_rows=5, as_stored=True).collect()
+    assert sorted(str(r.text) for r in got) == sorted(str(r.text) for r in documents.collect())
+    assert len({(r.shard, r.slot) for r in got}) == len(got)
+    sizes = [sum(r.shard == k for r in got) for k in range(4)]
+    assert max(sizes) - min(sizes) <= 1 and {r.slot for r in got} == set(range(max(sizes)))
+    documents.limit(0).write.mode("overwrite").parquet(path)
+    assert shuffle_into_shards(spark.read.parquet(path), as_stored=True).count() == 0
+
+
 def test_communication_matrix_has_exact_margins():
     parts, blocks = np.array([5, 0, 17, 8]), np.array([10, 10, 5, 5])
     matrix = np.stack([communication_row(k, parts, blocks, seed=2) for k in range(4)])
