@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in random order, with their shard and their slot in it."""
-    return shuffle_into_shards(docs, shards=16)
+    """Documents in random order, with their shard and their slot in it; ``docs`` must be stored files as read."""
+    return shuffle_into_shards(docs, shards=16, as_stored=True)
 
 
 STAGES = [
