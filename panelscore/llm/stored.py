@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscore.session import run_folder
 
-#: Time for Spark's listeners to drop a finished query.
-LISTENERS_SECONDS = 0.3
+#: Time after which Spark has let go of a finished query.
+SETTLING_SECONDS = 0.5
 
 
 class Workspace:
@@ -24,11 +24,12 @@ class Workspace:
 
         Spark deletes shuffle files when the driver's JVM collects what refers to them, which a driver with
         memory to spare may not do for hours. The shuffles behind a stored table are never read again, so
-        a collection is asked for right away to give their disk space back, as soon as Spark's listeners have
-        let go of the finished query.
+        collections are asked for right away to give their disk space back; the second one finds what Spark
+        still held on to for a moment after the query.
         """
         path = f"{self.folder}/{name}"
         table.write.parquet(path)
-        time.sleep(LISTENERS_SECONDS)
+        self.spark.sparkContext._jvm.System.gc()
+        time.sleep(SETTLING_SECONDS)
         self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(table.schema).parquet(path)
