@@ -120,7 +120,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     named = named.withColumn("first", F.min("id").over(equal))
     own = F.when(F.col("id") == F.col("first"), F.col("stretch"))
     named = named.withColumns({"low": F.min(own).over(same_name), "high": F.max(own).over(same_name)})
-    named = workspace.store(named.where("id > first or low <> high").drop("low", "high", "name", "stretch"), "stretches")
+    named = workspace.store(named.where("id > first or low <> high").drop("low", "high", "name", "stretch"), "stretches", free_shuffles=True)
 
     stop = F.col("start") + F.col("strings") - 1 + LENGTH
     whole = named.where("id > first").select("id", "start", stop.alias("stop"))
@@ -129,7 +129,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     single = single.withColumn("first", F.min("id").over(Window.partitionBy("string"))).where("id > first")
     single = single.select("id", "start", (F.col("start") + LENGTH).alias("stop"))
     places = whole.unionByName(single).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("places"))
-    places = workspace.store(places, "places")
+    places = workspace.store(places, "places", free_shuffles=True)
     kinds = T.StructType([*longs("n_bytes", "n_removed", "n_spans").fields, T.StructField("kept_sha256", T.StringType())])
     found = texts.join(places, "id", "left").select("id", "text", "places").mapInArrow(_removed, kinds)
     return found.withColumnRenamed("id", id_column)
