@@ -22,10 +22,10 @@ class Workspace:
     def store(self, table: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
         """Write ``table`` once and return it as read back, without its lineage.
 
-        ``free_shuffles`` is for tables behind which much data was shuffled. Spark deletes shuffle files when the driver's JVM collects what refers to them, which a driver with
-        memory to spare may not do for hours. The shuffles behind a stored table are never read again, so
-        collections are asked for right away to give their disk space back; the second one finds what Spark
-        still held on to for a moment after the query.
+        ``free_shuffles`` is for tables behind which much data was shuffled. Spark deletes shuffle files when
+        the driver's JVM collects what refers to them, which a driver with memory to spare may not do for
+        hours. These shuffles are never read again, so collections are asked for right away to give their
+        disk space back; the second one finds what Spark still held on to for a moment after the query.
         """
         path = f"{self.folder}/{name}"
         table.write.parquet(path)
