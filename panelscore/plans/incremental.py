@@ -35,7 +35,9 @@ def merge_new_values(facts: DataFrame, observations: DataFrame, catalog: DataFra
     dated = "value_dates" in facts.columns
 
     def stored_date(f: str):
-        return F.coalesce(f"value_dates.{f}", "loaded_at") if dated else F.col("loaded_at")
+        if not dated:
+            return F.col("loaded_at")
+        return F.when(F.col("value_dates").isNull(), F.col("loaded_at")).otherwise(F.col(f"value_dates.{f}"))
 
     def taken(f: str):
         stored_later = F.col(f).isNotNull() & (stored_date(f) > F.col(f"new_{f}.fetched_at"))

@@ -83,8 +83,10 @@ def test_new_values_replace_older_ones_only(spark):
         "BBB": ("B", 2020, 30.0, None, day(6)),
         "CCC": (None, 2021, None, 40.0, day(6)),
     }
-    again = merge_new_values(merged.select(*facts.columns), new, catalog)
+    again = merge_new_values(merged, new, catalog)
     assert normalised_rows(spark_rows(again)) == normalised_rows(spark_rows(merged))
+    undated = merge_new_values(merged.select(*facts.columns), new, catalog).select(*facts.columns)
+    assert normalised_rows(spark_rows(undated)) == normalised_rows(spark_rows(merged.select(*facts.columns)))
 
 
 def test_refolding_the_same_pages_changes_nothing(spark, tables_dir, tmp_path):
