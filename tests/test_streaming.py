@@ -2,12 +2,14 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 
 from panelscore import jobs
 from panelscore.sources import read_table
-from panelscore.streaming.completeness import run_completeness
+from panelscore.sources.tables import TABLE_SCHEMAS
+from panelscore.streaming.completeness import completeness_table, run_completeness, start_completeness
 from panelscore.streaming.pages import run_page_ingest
 from panelscore.streaming.revisions import run_revision_log
 from tests.frames import normalised_rows, spark_rows
@@ -55,6 +57,17 @@ def test_completeness_stream_resumes(spark, odd_dir, scratch):
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
 
 
+def test_completeness_state_grows_with_areas_not_with_area_years(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    rows = [(area, None, year, 1.0, None, None, None, None, None, datetime(2024, 1, 1)) for area in "AB" for year in range(1960, 2010)]
+    spark.createDataFrame(rows, TABLE_SCHEMAS["panel_facts"]).coalesce(1).write.parquet(landing)
+    query = start_completeness(spark, landing, out)
+    query.awaitTermination()
+    entries = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert max(entries) <= 2
+    assert [tuple(r) for r in completeness_table(spark, out).collect()] == [(y, 2, 0, 2, 2, 2, 2, 2) for y in range(1960, 2010)]
+
+
 def test_page_stream_in_any_order_equals_batch(spark, odd_dir, scratch):
     pages = read_table(spark, odd_dir, "series_pages")
     catalog = read_table(spark, odd_dir, "indicator_catalog")
@@ -73,8 +86,6 @@ def test_page_stream_in_any_order_equals_batch(spark, odd_dir, scratch):
 
 
 def test_a_newer_page_without_records_retracts_the_older_one(spark, tables_dir, scratch):
-    from datetime import datetime
-
     catalog = read_table(spark, tables_dir, "indicator_catalog")
     code = catalog.first()["api_code"]
     # Made-up responses: one record, then the same page again without any.
