@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelscore.functions import round_half_even
 from panelscore.operators.panel import clean_panel
 from panelscore.operators.ranking import global_rank
-from panelscore.operators.segments import kmeans_labels
+from panelscore.operators.segments import LEAST_POINTS_PER_PARTITION, kmeans_labels, prepare_points
 from panelscore.plans import charts, dashboard
 from panelscore.plans.flows import scored_from_clean
 from panelscore.sources.tables import TABLE_SCHEMAS
@@ -112,3 +112,10 @@ def test_fallback_when_every_start_finds_too_few_centres(spark, monkeypatch):
     centres = np.array([X[lab == c].mean(axis=0) for c in range(5)])
     d = ((X[:, None, :] - centres[None]) ** 2).sum(axis=2)
     assert (d[np.arange(len(X)), lab] <= d.min(axis=1) * (1 + 1e-9) + 1e-9).all()
+
+
+def test_many_clustering_points_are_dealt_over_the_cores(spark):
+    points = spark.range(4 * LEAST_POINTS_PER_PARTITION).selectExpr("cast(id as string) AS country_code", "id % 100 / 2 AS score")
+    laid_out, n = prepare_points(points, ["score"], 5, persist=False)
+    assert n == 4 * LEAST_POINTS_PER_PARTITION
+    assert laid_out.rdd.getNumPartitions() == min(4, spark.sparkContext.defaultParallelism)
