@@ -72,17 +72,19 @@ def improver_bars(movers: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFram
 def feature_correlation(scored: DataFrame, variables: list[str]) -> DataFrame:
     """Pearson r for each pair (a, b) with b at or before a, over rows where both are present.
 
-    One global aggregate holds the mergeable moments of all pairs, so each row is read once. r is
-    NULL for fewer than two rows or a constant side; the diagonal is exactly 1 otherwise.
+    Each row is read once and gives one pair of values per pair of variables; these are summed per pair,
+    so the aggregate stays small however many variables there are. r is NULL for fewer than two rows or
+    a constant side; the diagonal is exactly 1 otherwise.
     """
-    pairs = []
-    for i, a in enumerate(variables):
-        for j, b in enumerate(variables[: i + 1]):
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
-            moments = F.count_if(both).alias("n"), F.covar_samp(x, y).alias("cxy"), F.var_samp(x).alias("vx"), F.var_samp(y).alias("vy")
-            pairs.append(F.struct(F.lit(i * 100 + j).alias("pos"), F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), *moments))
-    agg = scored.agg(F.array(*pairs).alias("pairs")).select(F.explode("pairs").alias("p")).select("p.*")
+    places = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(len(variables)) for j in range(i + 1)]
+    values = scored.select(F.array(*[F.col(v).cast("double") for v in variables]).alias("v"), F.inline(F.array(*places)))
+    both = values.select("i", "j", F.get("v", "i").alias("x"), F.get("v", "j").alias("y")).where("x IS NOT NULL AND y IS NOT NULL")
+    moments = both.groupBy("i", "j").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cxy"), F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy")
+    )
+    names = F.array(*[F.lit(v) for v in variables])
+    pairs = scored.sparkSession.range(1).select(F.inline(F.array(*places)))
+    agg = pairs.join(moments, ["i", "j"], "left").withColumns({"feature_a": F.get(names, "i"), "feature_b": F.get(names, "j")})
     defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
     r = F.when(
         defined,
@@ -90,7 +92,7 @@ def feature_correlation(scored: DataFrame, variables: list[str]) -> DataFrame:
             F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.col("cxy"), F.sqrt(F.col("vx") * F.col("vy")))))
         ),
     )
-    return sort_bounded(agg, "pos").select("feature_a", "feature_b", r.alias("r"))
+    return sort_bounded(agg, "i", "j").select("feature_a", "feature_b", r.alias("r"))
 
 
 def segment_shares(fact: DataFrame, latest_year: int, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -3,6 +3,7 @@
 import contextlib
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelscore import jobs
@@ -49,3 +50,14 @@ def test_selections_match_rows_without_a_join(spark, tables_dir):
     assert "Join" not in plan_text(selected_rows(fact, selections))
     by_year = [line for line in plan_text(kpi_yoy_change(fact, selections)).splitlines() if "Join [year" in line]
     assert by_year == []
+
+
+def test_correlations_share_one_small_aggregate(spark):
+    from panelscore.plans.charts import feature_correlation
+
+    rows = [(1.0, 2.0, None), (2.0, 4.0, 1.0), (3.0, 5.0, 1.0)]
+    report = feature_correlation(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"])
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("covar_samp(") == 1
+    got = {(r["feature_a"], r["feature_b"]): r["r"] for r in report.collect()}
+    assert got[("b", "a")] == pytest.approx(0.9819805)
+    assert got[("a", "a")] == 1.0 and got[("c", "c")] is None and len(got) == 6
