@@ -12,7 +12,7 @@ from panelscore.llm.mixing import mixing_plan
 from panelscore.llm.near_duplicates import near_duplicate_groups
 from panelscore.llm.neighbours import nearest_vectors
 from panelscore.llm.quality import fit_quality, quality_score
-from panelscore.llm.records import blanks_and_case_ignored, read_token_records, write_token_records
+from panelscore.llm.records import ALPHABETS, blanks_and_case_ignored, read_token_records, write_token_records
 from panelscore.llm.repeats import remove_repeats
 from panelscore.llm.sharding import shuffle_into_shards
 from panelscore.llm.stored import Workspace
@@ -127,7 +127,7 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the place, number and checksum of its token ids, read back from binary record files."""
     path = run_folder(spark, "token-records")
     documents, words = read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json")
-    write_token_records(documents, path, words, end_id=2, width=2, read_alike=blanks_and_case_ignored)
+    write_token_records(documents, path, words, end_id=2, width=2, read_alike=blanks_and_case_ignored, word_letters=ALPHABETS)
     return read_token_records(spark, path).select(
         F.col("id").alias("doc_id"), "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
     )

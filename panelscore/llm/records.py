@@ -18,10 +18,10 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,44 +35,52 @@ MANIFEST = "manifest.json"
 READ_BYTES = 64 << 20
 #: Bytes framed and checked at once.
 PIECE_BYTES = 4 << 20
+#: Characters of text whose distinct parts are looked up together.
+ENCODED_AT_ONCE = 2 << 20
 _WIDTH = 512
 _MASK_DELTA = np.uint32(0xA282EAD8)
 _HEADER, _FOOTER = 12, 4
 
 
 @lru_cache(maxsize=1)
-def _crc_tables() -> tuple[np.ndarray, np.ndarray]:
-    """CRC-32C of each byte, and the effect of ``_WIDTH`` zero bytes on each byte of a running checksum."""
+def _crc_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What four zero bytes make of the lower and of the upper half of a running CRC-32C, and ``_WIDTH`` of them of each byte."""
     table = np.arange(256, dtype=np.uint32)
     for _ in range(8):
         table = (table >> np.uint32(1)) ^ (np.uint32(0x82F63B78) * (table & np.uint32(1)))
+
+    def after_zeros(sums: np.ndarray, count: int) -> np.ndarray:
+        for _ in range(count):
+            sums = table[sums & np.uint32(255)] ^ (sums >> np.uint32(8))
+        return sums
+
+    half = np.arange(1 << 16, dtype=np.uint32)
     shift = np.stack([np.arange(256, dtype=np.uint32) << np.uint32(8 * k) for k in range(4)])
-    for _ in range(_WIDTH):
-        shift = table[shift & np.uint32(255)] ^ (shift >> np.uint32(8))
-    return table, shift
+    return after_zeros(half, 4), after_zeros(half << np.uint32(16), 4), after_zeros(shift, _WIDTH)
 
 
 def masked_checksums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Masked CRC-32C of the bytes from each start to its end, at least four of them.
 
-    Every record is cut into rows of ``_WIDTH`` bytes, the first one filled up with leading zeros,
-    which a checksum that starts at zero ignores. All rows advance byte by byte together; then the
-    rows of each record are chained.
+    Every record is cut into rows of ``_WIDTH`` bytes (fewer, if all are shorter), the first one filled up
+    with leading zeros, which a checksum that starts at zero ignores. All rows advance by four bytes
+    together; then the rows of each record are chained.
     """
-    table, shift = _crc_tables()
+    low, high, shift = _crc_tables()
     lengths = ends - starts
-    rows = -(-lengths // _WIDTH)
+    width = min(_WIDTH, -(-int(lengths.max(initial=4)) // 4) * 4)
+    rows = -(-lengths // width)
     row_at = np.concatenate([[0], np.cumsum(rows)])
-    padded = np.zeros(int(row_at[-1]) * _WIDTH, dtype=np.uint8)
-    target = row_at[1:] * _WIDTH - lengths
-    inside = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    place = np.repeat(target, lengths) + inside
-    padded[place] = data[np.repeat(starts, lengths) + inside]
-    head = inside < 4  # the usual start value of all ones equals inverting the first four bytes
-    padded[place[head]] ^= np.uint8(255)
-    sums = np.zeros(len(padded) // _WIDTH, dtype=np.uint32)
-    for column in np.ascontiguousarray(padded.reshape(-1, _WIDTH).T):
-        sums = table[(sums ^ column) & np.uint32(255)] ^ (sums >> np.uint32(8))
+    padded = np.zeros(int(row_at[-1]) * width, dtype=np.uint8)
+    first = row_at[1:] * width - lengths
+    for at, start, end in zip(first.tolist(), starts.tolist(), ends.tolist()):
+        padded[at : at + end - start] = data[start:end]
+    # The usual start value of all ones equals inverting the first four bytes.
+    padded[first[:, None] + np.arange(4)] ^= np.uint8(255)
+    sums = np.zeros(int(row_at[-1]), dtype=np.uint32)
+    for column in np.ascontiguousarray(padded.view("<u4").reshape(-1, width // 4).T):
+        sums ^= column
+        sums = low[sums & np.uint32(0xFFFF)] ^ high[sums >> np.uint32(16)]
     total = np.zeros(len(starts), dtype=np.uint32)
     for step in range(int(rows.max(initial=0))):
         more = np.flatnonzero(rows > step)
@@ -242,16 +250,31 @@ class TokenRecords(DataSource):
         return _Writer(self.options["path"], int(self.options.get("width", 4)))
 
 
+#: Latin, Greek and Cyrillic letters. None of them joins another one in composed form.
+ALPHABETS = "".join(c for c in map(chr, range(0x530)) if c.isalpha() and c != "İ")
+
+
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> PartTable:
-    """The tokenizer with the parts it has seen, as the bytes of their ids, kept between the tasks of a worker."""
+def _encoder(definition: str, word_letters: str) -> PartTable:
+    """The tokenizer with the parts it has seen, as the bytes of their ids, kept between the tasks of a worker.
+
+    Parts of ``word_letters`` alone go straight to the tokenizer's model, which takes a fifth of the time.
+    """
     tokenizer = library_tokenizer(definition)
+    model, letters = tokenizer.model, {}
+    for letter in word_letters:
+        normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        letters[ord(letter)] = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+    is_word = re.compile(f"[{re.escape(word_letters)}]+" if word_letters else "(?!)").fullmatch
 
     def encode(parts: list[str]) -> Iterator[bytes]:
-        encoded = encode_all(tokenizer, parts)
-        ids = np.fromiter(chain.from_iterable(encoded), dtype="<u4").tobytes()
-        ends = np.cumsum([0, *map(len, encoded)]) * 4
-        return (ids[i:k] for i, k in zip(ends, ends[1:]))
+        others = iter(encode_all(tokenizer, [part for part in parts if not is_word(part)]))
+        ids, ends = [], [0]
+        for part in parts:
+            ids += [token.id for token in model.tokenize(part.translate(letters))] if is_word(part) else next(others)
+            ends.append(4 * len(ids))
+        data = np.array(ids, dtype="<u4").tobytes()
+        return (data[i:k] for i, k in zip(ends, ends[1:]))
 
     return PartTable(encode)
 
@@ -259,13 +282,27 @@ def _encoder(definition: str) -> PartTable:
 def blanks_and_case_ignored(text: str) -> str:
     """``text`` as a tokenizer reads it alike that drops white space and case, with more of its parts repeated.
 
-    Full stops and commas after a letter become parts of their own. Special tokens keep their case.
+    Marks after a letter become parts of their own. Special tokens keep their case.
     """
     text = _MARK_AFTER_LETTER.sub(r" \1", text.replace("\n", " "))
     return text.lower() if text.isascii() and "<|" not in text else text
 
 
-_MARK_AFTER_LETTER = re.compile(r"([,.])(?<=[A-Za-z].)")
+# Without the bar, which follows a letter inside special tokens.
+_MARK_AFTER_LETTER = re.compile(rf"([!-/:-@\[-`{{}}~])(?<=[{ALPHABETS}].)")
+
+
+def _sequences(encoder: PartTable, texts: list[str], end: bytes) -> pa.Array:
+    """The ids of each text and ``end``, as bytes. Each distinct part of the texts is looked up once."""
+    cut = pc.split_pattern(pa.array(texts, pa.string()), " ")
+    parts = cut.flatten().dictionary_encode()
+    ids = pa.array([*encoder.values(parts.dictionary.to_numpy(zero_copy_only=False).tolist()), end], pa.binary())
+    stops = cut.offsets.to_numpy()[1:]
+    order = np.insert(parts.indices.to_numpy(), stops, len(ids) - 1)
+    joined = ids.take(pa.array(order))
+    _, offsets, data = joined.buffers()
+    bounds = np.frombuffer(offsets, dtype=np.int32)[np.concatenate([[0], stops + np.arange(1, len(texts) + 1)])]
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), data])
 
 
 def token_sequences(
@@ -275,21 +312,24 @@ def token_sequences(
     id_column: str = "doc_id",
     text_column: str = "text",
     read_alike: Callable[[str], str] = str,
+    word_letters: str = "",
 ) -> DataFrame:
     """(id, tokens) of every row: the ids of its whole text and ``end_id``, 4 bytes each. A NULL text counts as empty.
 
-    ``read_alike`` may rewrite texts in any way that leaves their ids the same.
+    The tokenizer must be one that drops blanks. ``read_alike`` may rewrite texts in any way that leaves their
+    ids the same. ``word_letters`` are letters of which any run between blanks is one word to the tokenizer,
+    normalized letter by letter.
     """
     with open(definition_file, encoding="utf-8") as file:
         definition = file.read()
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition)
+        encoder = _encoder(definition, word_letters)
         for batch in batches:
-            for row, own in text_slices(batch.column(1)):
-                tokens = [b"".join([*parts, end]) for parts in encoder.look_up([read_alike(text or "") for text in own])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(own)), pa.array(tokens, pa.binary())], names=["id", "tokens"])
+            for row, own in text_slices(batch.column(1), ENCODED_AT_ONCE):
+                tokens = _sequences(encoder, [read_alike(text or "") for text in own], end)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(own)), tokens], names=["id", "tokens"])
 
     rows = texts.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     return rows.mapInArrow(run, "id long, tokens binary")

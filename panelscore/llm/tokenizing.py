@@ -57,14 +57,26 @@ class PartTable:
         """The remembered value of every part of every text."""
         cut = [_LONE_BLANK.split(text) for text in texts]
         parts = set(chain.from_iterable(cut))
+        self._make_room()
+        self._add(list(parts.difference(self._seen)))
+        return [list(map(self._seen.__getitem__, own)) for own in cut]
+
+    def values(self, parts: list[str]) -> list:
+        """The remembered value of every one of some distinct parts."""
+        self._make_room()
+        found = list(map(self._seen.get, parts))
+        self._add([part for part, value in zip(parts, found) if value is None])
+        return [self._seen[part] if value is None else value for part, value in zip(parts, found)]
+
+    def _make_room(self) -> None:
         if self._size > REMEMBERED:
             self._seen, self._size = {}, 0
             self._forget()
-        new = list(parts.difference(self._seen))
+
+    def _add(self, new: list[str]) -> None:
         if new:
             self._seen.update(zip(new, self._encode_parts(new)))
             self._size += sum(map(len, new))
-        return [list(map(self._seen.__getitem__, own)) for own in cut]
 
 
 def library_tokenizer(definition: str, split_special: bool = False):

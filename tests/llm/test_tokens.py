@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelscore.llm.alignment import ID_RANGE, align_tokens, byte_level_letters, link_counts, rate_links
-from panelscore.llm.records import blanks_and_case_ignored, frame, masked_checksums, read_token_records, token_sequences, unframe, write_token_records
+from panelscore.llm.records import ALPHABETS, blanks_and_case_ignored, frame, masked_checksums, read_token_records, token_sequences, unframe, write_token_records
 from panelscore.llm.tokenizing import tokenizer_file
 from panelscore.session import run_folder
 
@@ -99,6 +99,20 @@ def test_token_files_hold_whole_encodings_in_order(spark, documents):
         start += len(ids)
 
 
+def test_words_read_by_the_model_alone_keep_their_ids(spark):
+    """Made-up runs of letters, marks, special tokens and characters that join a letter before them."""
+    rng, tokenizer = random.Random(6), Tokenizer.from_file(WORDS)
+    bits = [*"!'(*.<_|~", "'s", "'LL", " ", "  ", "\t", "\u0301", "\u0338", "İ", "日", "1", "½", "<|endoftext|>", "the", "한"]
+    texts = ["".join(rng.choice(bits if rng.random() < 0.5 else ALPHABETS) for _ in range(rng.randint(0, 30))) for _ in range(3000)]
+    texts += [ALPHABETS, *(f"a{letter}'s {letter}*" for letter in ALPHABETS)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = token_sequences(rows, WORDS, 2, read_alike=blanks_and_case_ignored, word_letters=ALPHABETS).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        ids = [*tokenizer.encode(texts[r.id], add_special_tokens=False).ids, 2]
+        assert bytes(r.tokens) == struct.pack(f"<{len(ids)}I", *ids)
+
+
 def test_token_files_of_odd_tables(spark, documents):
     path = run_folder(spark, "token-files")
     write_token_records(documents.limit(0), path, WORDS, end_id=2)
