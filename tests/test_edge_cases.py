@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelscore.functions import round_half_even
 from panelscore.operators.panel import clean_panel
 from panelscore.operators.ranking import global_rank
-from panelscore.operators.segments import LEAST_POINTS_PER_PARTITION, kmeans_labels, prepare_points
+from panelscore.operators.segments import LEAST_POINTS_PER_PARTITION, fixed_points, kmeans_labels, prepare_points
 from panelscore.plans import charts, dashboard
 from panelscore.plans.flows import scored_from_clean
 from panelscore.sources.tables import TABLE_SCHEMAS
@@ -119,3 +119,23 @@ def test_many_clustering_points_are_dealt_over_the_cores(spark):
     laid_out, n = prepare_points(points, ["score"], 5, persist=False)
     assert n == 4 * LEAST_POINTS_PER_PARTITION
     assert laid_out.rdd.getNumPartitions() == min(4, spark.sparkContext.defaultParallelism)
+
+
+def test_slow_clustering_takes_few_passes_over_the_points(spark):
+    import numpy as np
+
+    x = np.random.default_rng(7).normal(0, 100, (20_000, 2))
+    starts = [x[:5], x[5:10]]
+    points = spark.createDataFrame(x.tolist(), "x double, y double").repartition(3).persist()
+    fits = fixed_points(points, len(x), ["x", "y"], [start.tolist() for start in starts], max_passes=40)
+    for start, (cost, centres, sizes) in zip(starts, fits):
+        want, moved, steps = start, None, 0
+        while moved is None or np.abs(moved - want).max() > 1e-10:
+            want = want if moved is None else moved
+            d = ((x[:, None] - want) ** 2).sum(axis=2)
+            moved, steps = np.array([x[d.argmin(axis=1) == c].mean(axis=0) for c in range(5)]), steps + 1
+        assert steps > 40
+        assert np.allclose(centres, want, atol=1e-6)
+        assert sizes == np.bincount(d.argmin(axis=1)).tolist()
+        assert np.isclose(cost, d.min(axis=1).sum())
+    points.unpersist()
