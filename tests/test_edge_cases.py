@@ -139,3 +139,35 @@ def test_slow_clustering_takes_few_passes_over_the_points(spark):
         assert sizes == np.bincount(d.argmin(axis=1)).tolist()
         assert np.isclose(cost, d.min(axis=1).sum())
     points.unpersist()
+
+
+def test_cells_stand_for_every_point(spark):
+    import numpy as np
+
+    from panelscore.operators.segments import weighted_cells
+
+    x = np.random.default_rng(3).normal(0, 1, (5_000, 2)).round(2)
+    x[17] = [1e6, -3.0]
+    points = spark.createDataFrame(x.tolist(), "x double, y double").repartition(3)
+    cells = np.array(weighted_cells(points, len(x), ["x", "y"], most=300).collect())
+    assert 250 <= len(cells) <= 303
+    assert cells[:, 0].sum() == len(x)
+    assert np.allclose(cells[:, 0] @ cells[:, 1:], x.sum(axis=0))
+    assert [1.0, 1e6, -3.0] in cells.tolist()
+
+
+def test_ten_starts_take_few_passes_over_the_points(spark, monkeypatch):
+    import numpy as np
+
+    from panelscore.operators import segments
+
+    passes, condensed = [], segments._condensed
+    monkeypatch.setattr(segments, "_condensed", lambda *args: passes.append(1) or condensed(*args))
+    x = np.random.default_rng(7).normal(0, 100, (60_000, 2))
+    points = spark.createDataFrame(x.tolist(), "x double, y double").selectExpr("cast(uuid() as string) AS country_code", "*").persist()
+    labelled = kmeans_labels(points, ["x", "y"]).join(points, "country_code").select("cluster", "x", "y").toPandas()
+    assert len(passes) <= 30
+    values, label = labelled[["x", "y"]].to_numpy(), labelled["cluster"].to_numpy()
+    d = ((values[:, None] - np.array([values[label == c].mean(axis=0) for c in range(5)])) ** 2).sum(axis=2)
+    assert (d[np.arange(len(d)), label] <= d.min(axis=1) * (1 + 1e-9)).all()
+    points.unpersist()
