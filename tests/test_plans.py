@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelscore import jobs
 from panelscore.operators.ranking import global_rank
 from panelscore.operators.selection import selected_rows
+from panelscore.plans import pipelines
 from panelscore.plans.dashboard import kpi_yoy_change
 from panelscore.plans.flows import stored_scored_panel
 from panelscore.sources import read_table
@@ -61,3 +62,10 @@ def test_correlations_share_one_small_aggregate(spark):
     got = {(r["feature_a"], r["feature_b"]): r["r"] for r in report.collect()}
     assert got[("b", "a")] == pytest.approx(0.9819805)
     assert got[("a", "a")] == 1.0 and got[("c", "c")] is None and len(got) == 6
+
+
+def test_rescore_derives_the_clean_panel_once(spark, tables_dir, monkeypatch):
+    held, check = [], pipelines.assert_unique_key
+    monkeypatch.setattr(pipelines, "assert_unique_key", lambda df, *args: held.append(df.storageLevel.useMemory) or check(df, *args))
+    jobs.rescore_impact(spark, tables_dir)
+    assert held[0]
